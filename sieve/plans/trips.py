@@ -163,7 +163,12 @@ def silver(flagged_df: DataFrame) -> DataFrame:
     Deduplication shuffles only the five key columns; the three derived
     columns depend on the keys alone and are computed after the exchange.
     """
-    distinct = valid(flagged_df).distinct()
+    return silver_of_valid(valid(flagged_df))
+
+
+def silver_of_valid(valid_df: DataFrame) -> DataFrame:
+    """Deduplicate valid core rows and add the derived silver columns."""
+    distinct = valid_df.select(*CORE).distinct()
     return time_features(distinct, "pickup_ts", "dropoff_ts").select(*SILVER_COLUMNS)
 
 

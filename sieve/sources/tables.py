@@ -133,12 +133,13 @@ class TableStore:
         if not self.exists(name):
             return self.overwrite(df, name)
         current = self.read(name)
-        old_types = dict((f.name, f.dataType) for f in current.schema.fields)
+        old_types = {f.name: f.dataType.simpleString() for f in current.schema.fields}
         for field in df.schema.fields:
-            if field.name in old_types and old_types[field.name] != field.dataType:
+            new_type = field.dataType.simpleString()
+            if field.name in old_types and old_types[field.name] != new_type:
                 raise TypeError(
-                    f"column {field.name} is {old_types[field.name].simpleString()} in "
-                    f"{self.namespace}.{name} but {field.dataType.simpleString()} in the new rows"
+                    f"column {field.name} is {old_types[field.name]} in "
+                    f"{self.namespace}.{name} but {new_type} in the new rows"
                 )
         return self.overwrite(current.unionByName(df, allowMissingColumns=True), name)
 
