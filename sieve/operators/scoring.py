@@ -70,14 +70,23 @@ def _unpivot(wide: DataFrame, rules: Sequence[Rule], keys: Sequence[str], digits
     )
 
 
+def failure_counts(flagged: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """One wide row: failures per rule (a column per rule) and all rows."""
+    return flagged.agg(*_count_exprs(rules), F.count(F.lit(1)).alias(TOTAL))
+
+
+def scorecard_from_counts(wide: DataFrame, rules: Sequence[Rule], digits: int = 4) -> DataFrame:
+    """Turn the wide row of ``failure_counts`` into one row per rule."""
+    return _unpivot(wide, rules, [], digits)
+
+
 def scorecard(flagged: DataFrame, rules: Sequence[Rule], digits: int = 4) -> DataFrame:
     """One row per rule: dimension, failed rows, evaluated rows, failure percentage.
 
     Every rule appears, with zero counts if nothing failed. The percentage is
     of all evaluated rows and is NULL when there are none.
     """
-    wide = flagged.agg(*_count_exprs(rules), F.count(F.lit(1)).alias(TOTAL))
-    return _unpivot(wide, rules, [], digits)
+    return scorecard_from_counts(failure_counts(flagged, rules), rules, digits)
 
 
 def scorecard_by(
