@@ -18,7 +18,19 @@ def stamp_run(card: DataFrame, run_ts: _dt.datetime) -> DataFrame:
 
 
 def history_order() -> list:
-    return [F.desc("run_ts"), F.desc_nulls_last("failed_pct"), F.asc("rule")]
+    """Newest run first, worst rule first, then rule name.
+
+    Rows tied on those keys are ordered by the remaining columns, so the
+    numbering is the same on every run; identical rows stay adjacent.
+    """
+    return [
+        F.desc("run_ts"),
+        F.desc_nulls_last("failed_pct"),
+        F.asc("rule"),
+        F.asc_nulls_first("dimension"),
+        F.asc_nulls_first("failed_records"),
+        F.asc_nulls_first("total_records"),
+    ]
 
 
 def quality_history(history: DataFrame) -> DataFrame:

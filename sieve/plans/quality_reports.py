@@ -400,7 +400,8 @@ FROM (
 """
 
 QUALITY_HISTORY_SQL = """
-SELECT row_number() OVER (ORDER BY run_ts DESC, failed_pct DESC NULLS LAST, rule) AS position,
+SELECT row_number() OVER (ORDER BY run_ts DESC, failed_pct DESC NULLS LAST, rule, dimension NULLS FIRST,
+    failed_records NULLS FIRST, total_records NULLS FIRST) AS position,
   timezone('UTC', run_ts) AS run_ts, rule, dimension, failed_records, total_records, failed_pct
 FROM dq_history
 ORDER BY position
