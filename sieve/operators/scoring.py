@@ -29,7 +29,8 @@ def percent(part: Column | str, whole: Column | str, digits: int) -> Column:
     return F.round(F.try_divide(part * F.lit(100.0), whole), digits)
 
 
-def _count_exprs(rules: Sequence[Rule]) -> list[Column]:
+def count_columns(rules: Sequence[Rule]) -> list[Column]:
+    """One aggregate per rule, named by the rule: rows whose verdict is FALSE."""
     return [F.count_if(failed(r.flag)).alias(r.name) for r in rules]
 
 
@@ -39,7 +40,7 @@ def rule_failure_counts(flagged: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     Counts are zero, never NULL, on empty input.
     """
     return flagged.agg(
-        *_count_exprs(rules),
+        *count_columns(rules),
         F.count_if(~F.col(IS_VALID)).alias(ANY_FAILURE),
         F.count(F.lit(1)).alias(TOTAL),
     )
@@ -72,7 +73,7 @@ def _unpivot(wide: DataFrame, rules: Sequence[Rule], keys: Sequence[str], digits
 
 def failure_counts(flagged: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """One wide row: failures per rule (a column per rule) and all rows."""
-    return flagged.agg(*_count_exprs(rules), F.count(F.lit(1)).alias(TOTAL))
+    return flagged.agg(*count_columns(rules), F.count(F.lit(1)).alias(TOTAL))
 
 
 def scorecard_from_counts(wide: DataFrame, rules: Sequence[Rule], digits: int = 4) -> DataFrame:
@@ -100,7 +101,7 @@ def scorecard_by(
     Grouping aggregates partially on each task before the exchange, so a hot
     group (one file or month holding most rows) costs one row per task.
     """
-    wide = flagged.groupBy(*keys).agg(*_count_exprs(rules), F.count(F.lit(1)).alias(TOTAL))
+    wide = flagged.groupBy(*keys).agg(*count_columns(rules), F.count(F.lit(1)).alias(TOTAL))
     out = _unpivot(wide, rules, keys, digits if digits is not None else 4).drop("dimension")
     return out if digits is not None else out.drop("failed_pct")
 

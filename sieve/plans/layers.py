@@ -18,7 +18,7 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as TT
 
@@ -103,14 +103,21 @@ class TripLake:
     def quality_gate(self, run_ts: _dt.datetime | None = None) -> DataFrame:
         """Flag, score, quarantine and deduplicate bronze; return silver.
 
-        Steps, in order: store the flagged rows; append the scorecard stamped
-        with the run time to the history; replace quarantine; replace silver.
+        Steps, in order: store the flagged rows, counting failures per rule
+        as they are written; append the scorecard stamped with the run time
+        to the history; replace quarantine; replace silver.
         """
         report = GateReport(run_ts or run_start())
         rules = T.trip_rules()
-        flagged = self.store.materialize(T.flagged(self.store.read("bronze"), rules), "flagged")
-
-        card = stamp_run(scoring.scorecard(flagged, rules), report.run_ts).select(*HISTORY_COLUMNS)
+        counts = Observation("rule_counts")
+        observed = T.flagged(self.store.read("bronze"), rules).observe(
+            counts, *scoring.count_columns(rules), F.count(F.lit(1)).alias(scoring.TOTAL)
+        )
+        flagged = self.store.materialize(observed, "flagged")
+
+        # The rule counts were taken while the flagged rows were written.
+        wide = self.spark.createDataFrame([Row(**counts.get)])
+        card = stamp_run(scoring.scorecard_from_counts(wide, rules), report.run_ts).select(*HISTORY_COLUMNS)
         self._history_ready()
         self.store.append(card, "history")
 

@@ -39,61 +39,61 @@ def read_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flag_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every bronze row with its duration, verdicts, failed rules and validity."""
-    _, flagged, _, _ = trip_layers(spark, data_dir)
+    flagged = trip_layers(spark, data_dir).flagged
     return flagged.select(*T.FLAGGED_COLUMNS)
 
 
 def quarantine_preview(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """A few quarantined rows: amount, passengers and failure reasons."""
-    _, flagged, _, _ = trip_layers(spark, data_dir)
+    flagged = trip_layers(spark, data_dir).flagged
     return T.quarantine(flagged).select("total_amount", "passenger_count", FAILED_RULES).limit(n)
 
 
 def silver_preview(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """A few silver rows, all eight columns."""
-    _, _, silver, _ = trip_layers(spark, data_dir)
+    silver = trip_layers(spark, data_dir).silver
     return silver.limit(n)
 
 
 def scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per rule: dimension, failed rows, all rows, percentage."""
-    _, flagged, _, _ = trip_layers(spark, data_dir)
+    flagged = trip_layers(spark, data_dir).flagged
     return scoring.scorecard(flagged, T.trip_rules())
 
 
 def rule_failure_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One wide row of failures per rule, any failure and all rows."""
-    _, flagged, _, _ = trip_layers(spark, data_dir)
+    flagged = trip_layers(spark, data_dir).flagged
     return scoring.rule_failure_counts(flagged, T.trip_rules())
 
 
 def any_failure_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows failing at least one rule and their share of all rows."""
-    _, flagged, _, _ = trip_layers(spark, data_dir)
+    flagged = trip_layers(spark, data_dir).flagged
     return scoring.any_failure_rate(flagged)
 
 
 def worst_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rules ranked by failure percentage, worst first."""
-    _, flagged, _, _ = trip_layers(spark, data_dir)
+    flagged = trip_layers(spark, data_dir).flagged
     return scoring.worst_rules(scoring.scorecard(flagged, T.trip_rules()))
 
 
 def rule_failures_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scorecard per source batch file."""
-    _, flagged, _, _ = trip_layers(spark, data_dir)
+    flagged = trip_layers(spark, data_dir).flagged
     return scoring.scorecard_by(flagged, T.trip_rules(), [SOURCE_FILE])
 
 
 def rule_failures_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failures per rule per pickup month, zero counts included."""
-    _, flagged, _, _ = trip_layers(spark, data_dir)
+    flagged = trip_layers(spark, data_dir).flagged
     return scoring.scorecard_by(T.with_pickup_month(flagged), T.trip_rules(), ["pickup_month"], digits=None)
 
 
 def failure_reason_combinations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantined rows per combination of failed rules."""
-    _, flagged, _, _ = trip_layers(spark, data_dir)
+    flagged = trip_layers(spark, data_dir).flagged
     return scoring.reason_combinations(T.quarantine(flagged))
 
 
@@ -102,25 +102,25 @@ def failure_reason_combinations(spark: SparkSession, data_dir: str) -> DataFrame
 
 def duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid rows before and after deduplication and the number removed."""
-    _, flagged, _, _ = trip_layers(spark, data_dir)
+    flagged = trip_layers(spark, data_dir).flagged
     return dedup.duplicate_report(T.valid(flagged), T.DEDUP_KEYS)
 
 
 def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid trips occurring more than once, with their number of copies."""
-    _, flagged, _, _ = trip_layers(spark, data_dir)
+    flagged = trip_layers(spark, data_dir).flagged
     return dedup.duplicate_groups(T.valid(flagged), T.DEDUP_KEYS)
 
 
 def cross_batch_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips delivered by more than one batch file, valid or not."""
-    bronze, _, _, _ = trip_layers(spark, data_dir)
+    bronze = trip_layers(spark, data_dir).bronze
     return dedup.cross_source_duplicates(bronze, T.DEDUP_KEYS, SOURCE_FILE)
 
 
 def approx_distinct_valid_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct valid trips per pickup month, without exact dedup."""
-    _, flagged, _, _ = trip_layers(spark, data_dir)
+    flagged = trip_layers(spark, data_dir).flagged
     return dedup.approx_distinct(T.with_pickup_month(T.valid(flagged)), "pickup_month", T.DEDUP_KEYS)
 
 
@@ -129,7 +129,7 @@ def late_rows_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The filter runs before the grouping, so only late rows are aggregated.
     """
-    bronze, _, _, _ = trip_layers(spark, data_dir)
+    bronze = trip_layers(spark, data_dir).bronze
     batch_month = T.BATCH_NAMING.batch_month(F.col(SOURCE_FILE))
     pickup_month = month_start("pickup_ts")
     late = bronze.select(
@@ -147,7 +147,7 @@ def late_rows_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rows_per_source_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze rows per source batch file."""
-    bronze, _, _, _ = trip_layers(spark, data_dir)
+    bronze = trip_layers(spark, data_dir).bronze
     return bronze.groupBy(SOURCE_FILE).agg(F.count(F.lit(1)).alias("n")).orderBy(SOURCE_FILE)
 
 
@@ -156,23 +156,23 @@ def rows_per_source_file(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def layer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows of each layer of one run, each counted from its own layer."""
-    bronze, flagged, silver, gold = trip_layers(spark, data_dir)
+    layers = trip_layers(spark, data_dir)
     return reconcile.layer_counts(
         [
-            ("bronze", bronze),
-            ("flagged", flagged),
-            ("quarantine", T.quarantine(flagged)),
-            ("silver", silver),
-            ("gold", gold),
+            ("bronze", layers.bronze),
+            ("flagged", layers.flagged),
+            ("quarantine", T.quarantine(layers.flagged)),
+            ("silver", layers.silver),
+            ("gold", layers.gold),
         ]
     )
 
 
 def reconcile_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingested - quarantined - removed duplicates = clean, checked."""
-    bronze, flagged, silver, _ = trip_layers(spark, data_dir)
-    removed = dedup.duplicate_report(T.valid(flagged), T.DEDUP_KEYS)
-    return reconcile.reconcile(bronze, T.quarantine(flagged), removed, silver)
+    layers = trip_layers(spark, data_dir)
+    removed = dedup.duplicate_report(T.valid(layers.flagged), T.DEDUP_KEYS)
+    return reconcile.reconcile(layers.bronze, T.quarantine(layers.flagged), removed, layers.silver)
 
 
 # History -----------------------------------------------------------------------
@@ -186,7 +186,7 @@ def quality_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """This run's failure percentages against the latest earlier run."""
-    _, flagged, _, _ = trip_layers(spark, data_dir)
+    flagged = trip_layers(spark, data_dir).flagged
     card = scoring.scorecard(flagged, T.trip_rules())
     return history.quality_trend(card, read_history(spark, data_dir))
 
@@ -218,7 +218,7 @@ def rule_failures(spark: SparkSession, data_dir: str, rule_name: str) -> DataFra
 
     Only that rule's predicate is evaluated; Catalyst prunes the rest.
     """
-    bronze, _, _, _ = trip_layers(spark, data_dir)
+    bronze = trip_layers(spark, data_dir).bronze
     rule = T.rule_by_name(rule_name)
     return failing_rows(add_duration(bronze, "pickup_ts", "dropoff_ts", T.DURATION), rule, RULE_FAILURE_COLUMNS)
 

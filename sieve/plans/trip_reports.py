@@ -13,6 +13,8 @@ Filters on the pickup range reach the Parquet scan.
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,13 +24,37 @@ from sieve.plans import trips as T
 from sieve.session import use_utc
 
 
-def trip_layers(spark: SparkSession, data_dir: str):
-    """Lazy bronze, flagged, silver and gold over the batches in ``data_dir``."""
-    use_utc(spark)
-    bronze = T.bronze(spark, data_dir)
-    flagged = T.flagged(bronze)
-    silver = T.silver(flagged)
-    return bronze, flagged, silver, T.gold(silver)
+class TripLayers:
+    """Bronze, flagged, silver and gold over the batches in a folder.
+
+    Each layer is built on first use, so a report over bronze alone never
+    pays for planning the rule evaluation or the deduplication.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str):
+        use_utc(spark)
+        self.spark = spark
+        self.data_dir = data_dir
+
+    @cached_property
+    def bronze(self) -> DataFrame:
+        return T.bronze(self.spark, self.data_dir)
+
+    @cached_property
+    def flagged(self) -> DataFrame:
+        return T.flagged(self.bronze)
+
+    @cached_property
+    def silver(self) -> DataFrame:
+        return T.silver(self.flagged)
+
+    @cached_property
+    def gold(self) -> DataFrame:
+        return T.gold(self.silver)
+
+
+def trip_layers(spark: SparkSession, data_dir: str) -> TripLayers:
+    return TripLayers(spark, data_dir)
 
 
 def monthly_raw_of(bronze: DataFrame) -> DataFrame:
@@ -108,43 +134,38 @@ def compare_hourly_passengers_of(bronze: DataFrame, gold: DataFrame) -> DataFram
 
 
 def monthly_raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    bronze, _, _, _ = trip_layers(spark, data_dir)
-    return monthly_raw_of(bronze)
+    return monthly_raw_of(trip_layers(spark, data_dir).bronze)
 
 
 def monthly_trusted(spark: SparkSession, data_dir: str) -> DataFrame:
-    *_, gold = trip_layers(spark, data_dir)
-    return monthly_trusted_of(gold)
+    return monthly_trusted_of(trip_layers(spark, data_dir).gold)
 
 
 def hourly_raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    bronze, _, _, _ = trip_layers(spark, data_dir)
-    return hourly_raw_of(bronze)
+    return hourly_raw_of(trip_layers(spark, data_dir).bronze)
 
 
 def hourly_trusted(spark: SparkSession, data_dir: str) -> DataFrame:
-    *_, gold = trip_layers(spark, data_dir)
-    return hourly_trusted_of(gold)
+    return hourly_trusted_of(trip_layers(spark, data_dir).gold)
 
 
 def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    *_, gold = trip_layers(spark, data_dir)
-    return monthly_revenue_of(gold)
+    return monthly_revenue_of(trip_layers(spark, data_dir).gold)
 
 
 def compare_monthly_amount(spark: SparkSession, data_dir: str) -> DataFrame:
-    bronze, _, _, gold = trip_layers(spark, data_dir)
-    return compare_monthly_amount_of(bronze, gold)
+    layers = trip_layers(spark, data_dir)
+    return compare_monthly_amount_of(layers.bronze, layers.gold)
 
 
 def compare_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    bronze, _, _, gold = trip_layers(spark, data_dir)
-    return compare_monthly_revenue_of(bronze, gold)
+    layers = trip_layers(spark, data_dir)
+    return compare_monthly_revenue_of(layers.bronze, layers.gold)
 
 
 def compare_hourly_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
-    bronze, _, _, gold = trip_layers(spark, data_dir)
-    return compare_hourly_passengers_of(bronze, gold)
+    layers = trip_layers(spark, data_dir)
+    return compare_hourly_passengers_of(layers.bronze, layers.gold)
 
 
 # Reference SQL (DuckDB) of the same reports, over the batch tables. ----------

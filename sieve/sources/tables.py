@@ -26,6 +26,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 VERSION_PREFIX = "v_"
 COMMIT_MARKER = "_SUCCESS"
@@ -57,6 +58,8 @@ class TableStore:
         self.spark = spark
         self.namespace = namespace
         self.location = location.rstrip("/")
+        # Versions this store wrote, with their schemas, to skip schema inference.
+        self._written: dict[str, tuple[str, T.StructType]] = {}
 
     # namespace and catalog -------------------------------------------------
 
@@ -69,12 +72,15 @@ class TableStore:
     def qualified(self, name: str) -> str:
         return f"`{self.namespace}`.`{name}`"
 
-    def _register(self, name: str, version_path: str) -> None:
+    def _register(self, name: str, version_path: str, schema: T.StructType | None = None) -> None:
         self.ensure_namespace()
         self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
-        self.spark.sql(
-            f"CREATE TABLE {self.qualified(name)} USING parquet LOCATION '{version_path}'"
-        )
+        if schema is None:
+            self.spark.sql(f"CREATE TABLE {self.qualified(name)} USING parquet LOCATION '{version_path}'")
+        else:
+            self.spark.catalog.createTable(
+                f"{self.namespace}.{name}", path=version_path, source="parquet", schema=schema
+            )
 
     # versions ----------------------------------------------------------------
 
@@ -105,9 +111,12 @@ class TableStore:
         version = self.current_version(name)
         if version is None:
             raise FileNotFoundError(f"table {self.namespace}.{name} has no complete version")
+        known = self._written.get(name)
+        if known is not None and known[0] == version:
+            return self.spark.read.schema(known[1]).parquet(version)
         df = self.spark.read.parquet(version)
-        if not self.spark.catalog.tableExists(f"{self.namespace}.{name}"):
-            self._register(name, version)
+        self._register(name, version, df.schema)
+        self._written[name] = (version, df.schema)
         return df
 
     def overwrite(
@@ -119,8 +128,15 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(version)
-        self._register(name, version)
-        return self.spark.read.parquet(version)
+        if partition_by:
+            stored = self.spark.read.parquet(version)
+            schema = stored.schema
+        else:
+            schema = df.schema
+            stored = self.spark.read.schema(schema).parquet(version)
+        self._register(name, version, schema)
+        self._written[name] = (version, schema)
+        return stored
 
     def append(self, df: DataFrame, name: str) -> DataFrame:
         """Append rows, creating the table or widening it with new columns.
