@@ -143,9 +143,14 @@ class TripLake:
     # gold ------------------------------------------------------------------
 
     def publish_gold(self) -> DataFrame:
-        """Replace gold with silver's consumer columns; replace its view."""
+        """Replace gold with silver's consumer columns; replace its view.
+
+        Gold is stored partitioned by pickup month, so reports that select
+        months read only those folders.
+        """
         self.store.ensure_namespace()
-        self.store.overwrite(T.gold(self.store.read("silver")), "gold")
+        gold = T.gold_layout(T.gold(self.store.read("silver")))
+        self.store.overwrite(gold, "gold", partition_by=T.GOLD_PARTITIONS)
         return self.store.publish_view(GOLD_VIEW, "gold", T.GOLD_COLUMNS)
 
     def gold_monthly_summary(self) -> DataFrame:

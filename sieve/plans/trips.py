@@ -177,6 +177,23 @@ def gold(silver_df: DataFrame) -> DataFrame:
     return silver_df.select(*GOLD_COLUMNS)
 
 
+GOLD_PARTITIONS = ["pickup_month"]
+
+
+def gold_layout(gold_df: DataFrame) -> DataFrame:
+    """Cluster gold by month and pickup time before it is stored.
+
+    Range partitioning on the month and then the trip columns gives each
+    write task a contiguous slice of one or two months, so a month folder
+    holds few files instead of one per task. Gold has no repeated trips, so
+    no range can be hot. Sorting within each task keeps pickup times ordered
+    in the files, which makes Parquet row-group statistics selective for
+    time-range filters.
+    """
+    order = GOLD_PARTITIONS + ["pickup_ts", "dropoff_ts", "vendor_id", "passenger_count", "total_amount"]
+    return gold_df.repartitionByRange(*order).sortWithinPartitions(*order)
+
+
 def with_pickup_month(df: DataFrame) -> DataFrame:
     return df.withColumn("pickup_month", month_start("pickup_ts"))
 

@@ -128,15 +128,14 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(version)
-        if partition_by:
-            stored = self.spark.read.parquet(version)
-            schema = stored.schema
-        else:
-            schema = df.schema
-            stored = self.spark.read.schema(schema).parquet(version)
+        # Partition columns are stored in folder names and read back last.
+        parts = set(partition_by)
+        schema = T.StructType(
+            [f for f in df.schema.fields if f.name not in parts] + [f for f in df.schema.fields if f.name in parts]
+        )
         self._register(name, version, schema)
         self._written[name] = (version, schema)
-        return stored
+        return self.spark.read.schema(schema).parquet(version).select(*df.columns)
 
     def append(self, df: DataFrame, name: str) -> DataFrame:
         """Append rows, creating the table or widening it with new columns.

@@ -78,3 +78,19 @@ def test_another_process_finds_the_current_version(spark, store):
     again = TableStore(spark, store.namespace, store.location)
     assert [r.x for r in again.read("t").collect()] == [2]
     assert spark.catalog.tableExists(f"{store.namespace}.t")
+
+
+def test_partitioned_table_prunes_by_month(spark, store):
+    df = spark.createDataFrame(
+        [(1, dt.datetime(2023, 1, 5), dt.datetime(2023, 1, 1)), (2, dt.datetime(2023, 2, 3), dt.datetime(2023, 2, 1))],
+        "a int, t timestamp, m timestamp",
+    )
+    out = store.overwrite(df, "g", partition_by=["m"])
+    assert out.columns == ["a", "t", "m"]
+    assert sorted(out.collect()) == sorted(df.collect())
+    picked = store.read("g").filter(F.col("m") == F.lit(dt.datetime(2023, 2, 1)))
+    plan = picked._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(m" in plan
+    assert [r.a for r in picked.collect()] == [2]
+    view = store.publish_view("gv", "g", ["a", "m"])
+    assert sorted(r.a for r in view.collect()) == [1, 2]
