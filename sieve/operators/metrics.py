@@ -87,3 +87,13 @@ def compare(
             percent(F.col(trusted_metric) - F.col(raw_metric), raw_metric, delta_digits),
         )
     return joined.select(*columns).orderBy(key)
+
+
+def sort_report(df: DataFrame, *keys: str) -> DataFrame:
+    """A report ordered by its keys, ascending (NULL first)."""
+    return df.orderBy(*[F.asc_nulls_first(k) for k in keys])
+
+
+def preview(df: DataFrame, n: int, order: Sequence[str] | None = None) -> DataFrame:
+    """At most ``n`` rows; with ``order`` the first ``n`` in that order (a top-n)."""
+    return (df.orderBy(*order) if order else df).limit(n)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from sieve.functions.timecols import month_start
 from sieve.operators import dedup, history, reconcile, scoring
 from sieve.operators.flagging import FAILED_RULES, IS_VALID, failing_rows
-from sieve.operators.metrics import add_duration
+from sieve.operators.metrics import add_duration, preview
 from sieve.operators.conform import SOURCE_FILE
 from sieve.plans import trips as T
 from sieve.plans.trip_reports import trip_layers
@@ -46,13 +46,12 @@ def flag_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_preview(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """A few quarantined rows: amount, passengers and failure reasons."""
     flagged = trip_layers(spark, data_dir).flagged
-    return T.quarantine(flagged).select("total_amount", "passenger_count", FAILED_RULES).limit(n)
+    return preview(T.quarantine(flagged).select("total_amount", "passenger_count", FAILED_RULES), n)
 
 
 def silver_preview(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """A few silver rows, all eight columns."""
-    silver = trip_layers(spark, data_dir).silver
-    return silver.limit(n)
+    return preview(trip_layers(spark, data_dir).silver, n)
 
 
 def scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
