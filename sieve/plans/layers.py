@@ -85,10 +85,15 @@ class TripLake:
     def ingest_bronze(
         self, data_dir: str, months: Sequence[str] = T.MONTHS, ingestion_ts: _dt.datetime | None = None
     ) -> DataFrame:
-        """Read each batch under its own schema, conform, stack, replace bronze."""
+        """Read each batch under its own schema, conform, stack, replace bronze.
+
+        Bronze is stored partitioned by source file, the same layout the
+        incremental and streaming loads use: each batch is one folder, and an
+        audit or reload of one batch reads only that folder.
+        """
         self.store.ensure_namespace()
         bronze = T.bronze(self.spark, data_dir, months, ingestion_ts or run_start())
-        return self.store.overwrite(bronze, "bronze").select(*T.BRONZE_COLUMNS)
+        return self.store.overwrite(bronze, "bronze", partition_by=[SOURCE_FILE]).select(*T.BRONZE_COLUMNS)
 
     def rows_per_source_file(self) -> DataFrame:
         """Audit of bronze: rows per source batch file."""

@@ -90,6 +90,16 @@ def rule_failures_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.scorecard_by(T.with_pickup_month(flagged), T.trip_rules(), ["pickup_month"], digits=None)
 
 
+def rule_failures_by_vendor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scorecard per vendor code, to show which provider's records are dirtiest.
+
+    One vendor holds most rows; the grouping still aggregates partially on
+    every task, so that vendor costs one row per task in the exchange.
+    """
+    flagged = trip_layers(spark, data_dir).flagged
+    return scoring.scorecard_by(flagged, T.trip_rules(), ["vendor_id"])
+
+
 def failure_reason_combinations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantined rows per combination of failed rules."""
     flagged = trip_layers(spark, data_dir).flagged
@@ -319,6 +329,12 @@ SELECT _source_file, rule, failed_records, total_records,
 FROM ({_long_form("_source_file")})
 """
 
+RULE_FAILURES_BY_VENDOR_SQL = T.TRIP_LAYERS_SQL + f"""
+SELECT vendor_id, rule, failed_records, total_records,
+  round(100.0 * CAST(failed_records AS DOUBLE) / total_records, 4) AS failed_pct
+FROM ({_long_form("vendor_id")})
+"""
+
 RULE_FAILURES_BY_MONTH_SQL = T.TRIP_LAYERS_SQL.replace(
     "SELECT *, CAST(floor(epoch(dropoff_ts))", "SELECT *, date_trunc('month', pickup_ts) AS pickup_month, CAST(floor(epoch(dropoff_ts))"
 ) + f"""

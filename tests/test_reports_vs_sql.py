@@ -35,6 +35,7 @@ CASES = [
     ("worst_rules", Q.worst_rules, Q.WORST_RULES_SQL, ORDERED),
     ("rule_failures_by_source", Q.rule_failures_by_source, Q.RULE_FAILURES_BY_SOURCE_SQL, None),
     ("rule_failures_by_month", Q.rule_failures_by_month, Q.RULE_FAILURES_BY_MONTH_SQL, None),
+    ("rule_failures_by_vendor", Q.rule_failures_by_vendor, Q.RULE_FAILURES_BY_VENDOR_SQL, None),
     ("failure_reason_combinations", Q.failure_reason_combinations, Q.FAILURE_REASON_COMBINATIONS_SQL, ORDERED),
     ("duplicate_report", Q.duplicate_report, Q.DUPLICATE_REPORT_SQL, None),
     ("duplicate_groups", Q.duplicate_groups, Q.DUPLICATE_GROUPS_SQL, None),
@@ -82,7 +83,7 @@ def test_small_scale(spark, small_dir, duck_small, name, job, sql, order):
 
 
 ODD_CASES = [c for c in CASES if c[0] in {
-    "compare_monthly_amount", "scorecard", "rule_failures_by_month", "duplicate_groups",
+    "compare_monthly_amount", "scorecard", "rule_failures_by_month", "rule_failures_by_vendor", "duplicate_groups",
     "cross_batch_duplicates", "late_rows_by_source", "quality_history", "quality_trend",
     "failure_reason_combinations", "lineitem_quality_gate", "orders_quality_gate", "reconcile_layers",
 }]
@@ -90,9 +91,9 @@ ODD_CASES = [c for c in CASES if c[0] in {
 
 @pytest.mark.parametrize("name,job,sql,order", ODD_CASES, ids=[c[0] for c in ODD_CASES])
 def test_tables_with_nulls_and_repeats(spark, data_root, name, job, sql, order):
-    odd = os.path.join(os.path.dirname(data_root.rstrip("/")), "odd")
+    odd = os.path.join(data_root, "odd")
     if not os.path.isdir(odd):
-        odd = os.path.join(data_root, "odd")
+        odd = os.path.join(os.path.dirname(data_root.rstrip("/")), "odd")
     if not os.path.isdir(odd):
         pytest.skip("no odd tables next to the data folders")
     _check(spark, odd, duck_connection(odd), job, sql, order)
