@@ -28,7 +28,7 @@ from sieve.operators.history import HISTORY_COLUMNS, stamp_run
 from sieve.plans import trip_reports as TR
 from sieve.plans import trips as T
 from sieve.plans.quality_reports import read_history
-from sieve.session import new_workspace, run_start, use_utc
+from sieve.session import new_workspace, run_start, prepare_session
 from sieve.sources import incremental
 from sieve.sources.tables import TableStore, row_count_by
 
@@ -72,7 +72,7 @@ class TripLake:
     reports: list[GateReport] = field(default_factory=list)
 
     def __post_init__(self) -> None:
-        use_utc(self.spark)
+        prepare_session(self.spark)
         self.store = TableStore(self.spark, self.namespace, self.location)
 
     @classmethod
@@ -203,7 +203,7 @@ BRONZE_SCHEMA = TT.StructType(
 
 def load_bronze_increment(spark: SparkSession, landing_dir: str, table_path: str) -> list[str]:
     """Append to bronze the landed batches it does not hold; return them."""
-    use_utc(spark)
+    prepare_session(spark)
     landed = incremental.landed_batches(spark, landing_dir, T.BATCH_NAMING)
     started = run_start()
     return incremental.load_new_batches(

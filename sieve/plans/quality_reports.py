@@ -19,7 +19,7 @@ from sieve.operators.metrics import add_duration, preview
 from sieve.operators.conform import SOURCE_FILE
 from sieve.plans import trips as T
 from sieve.plans.trip_reports import trip_layers
-from sieve.session import use_utc
+from sieve.session import prepare_session
 from sieve.sources import batches
 
 RULE_FAILURE_COLUMNS = T.CORE + [SOURCE_FILE]
@@ -189,7 +189,7 @@ def reconcile_layers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored history, newest run first, then worst rule first."""
-    use_utc(spark)
+    prepare_session(spark)
     return history.quality_history(read_history(spark, data_dir))
 
 
@@ -205,7 +205,7 @@ def quality_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def batch_schema_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each batch file's stored columns and types, and what each feeds."""
-    use_utc(spark)
+    prepare_session(spark)
     paths = batches.batch_paths(data_dir, T.BATCH_NAMING, T.MONTHS)
     feeds = {f.source: f.target for f in T.TRIP_CONTRACT}
     return batches.batch_schema_report(spark, paths, feeds)

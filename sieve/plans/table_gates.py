@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sieve.functions import rules as R
 from sieve.operators import scoring
 from sieve.operators.flagging import flag_rules
-from sieve.session import use_utc
+from sieve.session import prepare_session
 
 # Allowed order status codes, case and spaces significant.
 ORDER_STATUSES = ["F", "O", "P"]
@@ -60,13 +60,13 @@ def validity_column_of(rules: list[R.Rule]):
 
 def orders_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scorecard of the orders table under its three declared rules."""
-    use_utc(spark)
+    prepare_session(spark)
     return orders_scorecard(spark.read.parquet(f"{data_dir.rstrip('/')}/orders.parquet"))
 
 
 def lineitem_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean, deduplicated line items under their three declared rules."""
-    use_utc(spark)
+    prepare_session(spark)
     lineitem = spark.read.parquet(f"{data_dir.rstrip('/')}/lineitem.parquet")
     return clean_distinct(lineitem, lineitem_rules())
 

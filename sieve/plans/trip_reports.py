@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from sieve.functions.timecols import hour_of, month_start
 from sieve.operators.metrics import compare, filter_month, filter_period, grouped_mean, grouped_total
 from sieve.plans import trips as T
-from sieve.session import use_utc
+from sieve.session import prepare_session
 
 
 class TripLayers:
@@ -32,7 +32,7 @@ class TripLayers:
     """
 
     def __init__(self, spark: SparkSession, data_dir: str):
-        use_utc(spark)
+        prepare_session(spark)
         self.spark = spark
         self.data_dir = data_dir
 

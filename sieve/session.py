@@ -8,14 +8,19 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def use_utc(spark: SparkSession) -> None:
-    """Pin the session time zone to UTC.
+def prepare_session(spark: SparkSession) -> None:
+    """Pin the session time zone to UTC and store timestamps as INT64 micros.
 
     Casts of zone-less timestamps, month buckets, hours and epoch seconds all
     depend on the session zone. UTC keeps wall-clock values unchanged and has
     no daylight-saving gaps, so a trip from 01:50 to 03:10 lasts 80 minutes.
+
+    Stored layers write timestamps as ``TIMESTAMP_MICROS`` rather than Spark's
+    default INT96: Parquet keeps usable min/max statistics only for the
+    former, so time-range filters on stored tables can skip row groups.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
 
 
 def shared_dir(spark: SparkSession) -> str:

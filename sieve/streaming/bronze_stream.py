@@ -26,7 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 from sieve.operators.conform import SOURCE_FILE
 from sieve.plans import trips as T
 from sieve.plans.layers import BRONZE_SCHEMA, read_incremental_bronze
-from sieve.session import run_start, use_utc
+from sieve.session import run_start, prepare_session
 from sieve.sources.incremental import load_new_batches
 
 
@@ -74,7 +74,7 @@ class BronzeStream:
 
     def start(self, spark: SparkSession, available_now: bool = True) -> StreamingQuery:
         """Start the stream; with ``available_now`` it stops once caught up."""
-        use_utc(spark)
+        prepare_session(spark)
         writer = (
             self.landed_files(spark)
             .writeStream.foreachBatch(lambda df, epoch: self.write_files(spark, df, epoch))

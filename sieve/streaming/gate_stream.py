@@ -28,7 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sieve.operators.metrics import time_features
 from sieve.plans import trips as T
-from sieve.session import use_utc
+from sieve.session import prepare_session
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -58,7 +58,7 @@ class GateStream:
     checkpoint: str
 
     def start(self, spark: SparkSession, bronze_rows: DataFrame, available_now: bool = True) -> list[StreamingQuery]:
-        use_utc(spark)
+        prepare_session(spark)
         use_rocksdb_state(spark)
         started = []
         for name, rows, path in (

@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from sieve.functions.rules import Rule
 from sieve.operators import scoring
 from sieve.plans import trips as T
-from sieve.session import use_utc
+from sieve.session import prepare_session
 from sieve.sources.tables import TableStore
 
 
@@ -47,7 +47,7 @@ class Monitor:
 
     def start(self, aggregate: DataFrame, shape, available_now: bool = True) -> StreamingQuery:
         """Run ``aggregate`` in complete mode; publish ``shape(result)`` each time."""
-        use_utc(self.store.spark)
+        prepare_session(self.store.spark)
         self.store.ensure_namespace()
         writer = (
             aggregate.writeStream.outputMode("complete")

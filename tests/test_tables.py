@@ -94,3 +94,23 @@ def test_partitioned_table_prunes_by_month(spark, store):
     assert [r.a for r in picked.collect()] == [2]
     view = store.publish_view("gv", "g", ["a", "m"])
     assert sorted(r.a for r in view.collect()) == [1, 2]
+
+
+def test_stored_timestamps_filter_inside_the_scan(spark, small_dir):
+    from sieve.plans import layers as L
+
+    lake = L.TripLake.fresh(spark, "pushdown")
+    lake.ingest_bronze(small_dir)
+    lake.quality_gate()
+    lake.publish_gold()
+    gold = lake.store.read("gold")
+    may = gold.filter((F.col("pickup_ts") >= F.lit(dt.datetime(2023, 5, 10))) & (F.col("pickup_ts") < F.lit(dt.datetime(2023, 5, 11))))
+    plan = may._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [IsNotNull(pickup_ts), GreaterThanOrEqual(pickup_ts" in plan
+    import pyarrow.parquet as pq
+
+    version = lake.store.current_version("gold").replace("file:", "")
+    some_file = next(
+        os.path.join(root, f) for root, _, files in os.walk(version) for f in files if f.endswith(".parquet")
+    )
+    assert str(pq.read_schema(some_file).field("pickup_ts").type).startswith("timestamp[us")
