@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -68,19 +69,24 @@ def _file_stamp(spark: SparkSession, path: str) -> tuple:
     return (path, int(status.getLen()), int(status.getModificationTime()))
 
 
+FOOTER_READERS = 16
+
+
 def file_schemas(spark: SparkSession, paths: Sequence[str]) -> dict[str, T.StructType]:
     """The physical schema of each file, read from its Parquet footer.
 
-    Spark runs a small job per footer, so schemas are cached by path, size
-    and modification time: a file that is replaced is read again.
+    Spark runs a small job per footer. The jobs are submitted from a pool of
+    threads so that many files are inspected at once, and schemas are cached
+    by path, size and modification time: a file that is replaced is read
+    again, an unchanged one never.
     """
-    out = {}
-    for p in paths:
-        key = _file_stamp(spark, p)
-        if key not in _SCHEMA_CACHE:
-            _SCHEMA_CACHE[key] = spark.read.parquet(p).schema
-        out[p] = _SCHEMA_CACHE[key]
-    return out
+    keys = {p: _file_stamp(spark, p) for p in paths}
+    missing = [p for p in paths if keys[p] not in _SCHEMA_CACHE]
+    if missing:
+        with ThreadPoolExecutor(max_workers=min(FOOTER_READERS, len(missing))) as pool:
+            for p, schema in zip(missing, pool.map(lambda q: spark.read.parquet(q).schema, missing)):
+                _SCHEMA_CACHE[keys[p]] = schema
+    return {p: _SCHEMA_CACHE[keys[p]] for p in paths}
 
 
 def _schema_key(schema: T.StructType) -> tuple:
