@@ -72,15 +72,23 @@ class TableStore:
     def qualified(self, name: str) -> str:
         return f"`{self.namespace}`.`{name}`"
 
-    def _register(self, name: str, version_path: str, schema: T.StructType | None = None) -> None:
+    def _register(self, name: str, version_path: str, schema: T.StructType) -> None:
+        """Point the catalog table at a version.
+
+        With an unchanged schema the table is moved to the new location in
+        one catalog update, so SQL over the table (or a view on it) never
+        finds it missing; a new schema replaces the table definition.
+        """
         self.ensure_namespace()
+        full = f"{self.namespace}.{name}"
+        if self.spark.catalog.tableExists(full) and (
+            self.spark.table(full).schema.simpleString() == schema.simpleString()
+        ):
+            self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET LOCATION '{version_path}'")
+            self.spark.catalog.refreshTable(full)
+            return
         self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
-        if schema is None:
-            self.spark.sql(f"CREATE TABLE {self.qualified(name)} USING parquet LOCATION '{version_path}'")
-        else:
-            self.spark.catalog.createTable(
-                f"{self.namespace}.{name}", path=version_path, source="parquet", schema=schema
-            )
+        self.spark.catalog.createTable(full, path=version_path, source="parquet", schema=schema)
 
     # versions ----------------------------------------------------------------
 

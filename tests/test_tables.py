@@ -114,3 +114,11 @@ def test_stored_timestamps_filter_inside_the_scan(spark, small_dir):
         os.path.join(root, f) for root, _, files in os.walk(version) for f in files if f.endswith(".parquet")
     )
     assert str(pq.read_schema(some_file).field("pickup_ts").type).startswith("timestamp[us")
+
+
+def test_replacing_keeps_the_view_answering(spark, store):
+    store.overwrite(spark.createDataFrame([(1, 2)], "a int, b int"), "gold")
+    view = store.publish_view("v", "gold", ["b"])
+    store.overwrite(spark.createDataFrame([(3, 4), (5, 6)], "a int, b int"), "gold")
+    assert sorted(r.b for r in spark.table(f"{store.namespace}.v").collect()) == [4, 6]
+    assert [r.b for r in view.collect()] in ([2], [4, 6])
