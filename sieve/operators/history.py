@@ -63,3 +63,31 @@ def quality_trend(card: DataFrame, history: DataFrame, digits: int = 4) -> DataF
         .select("rule", "failed_pct", "prev_run_ts", "prev_failed_pct", "change_pct")
         .orderBy("rule")
     )
+
+
+def history_runs(history: DataFrame) -> DataFrame:
+    """One row per run of the history: its size, rules and worst rule.
+
+    n_rows counts every row (a run appended twice shows twice its rules),
+    n_rules the distinct rules, total_records the rows the run evaluated, and
+    worst_rule the rule with the highest failure percentage (ties by name,
+    NULL when no percentage is known). The history is small, so the worst
+    rule is taken with a window per run.
+    """
+    order = Window.partitionBy("run_ts").orderBy(F.desc_nulls_last("failed_pct"), F.asc("rule"))
+    worst = (
+        history.filter(F.col("failed_pct").isNotNull())
+        .withColumn("pos", F.row_number().over(order))
+        .filter(F.col("pos") == 1)
+        .select("run_ts", F.col("rule").alias("worst_rule"), F.col("failed_pct").alias("worst_failed_pct"))
+    )
+    runs = history.groupBy("run_ts").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count_distinct("rule").alias("n_rules"),
+        F.max("total_records").alias("total_records"),
+    )
+    return (
+        runs.join(worst, "run_ts", "left")
+        .select("run_ts", "n_rows", "n_rules", "total_records", "worst_rule", "worst_failed_pct")
+        .orderBy("run_ts")
+    )

@@ -184,6 +184,12 @@ def reconcile_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile.reconcile(layers.bronze, T.quarantine(layers.flagged), removed, layers.silver)
 
 
+def reconcile_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The layer balance per pickup month (NULL pickups form one month)."""
+    flagged = T.with_pickup_month(trip_layers(spark, data_dir).flagged)
+    return reconcile.reconcile_by(flagged, T.DEDUP_KEYS, "pickup_month").orderBy(F.asc_nulls_first("pickup_month"))
+
+
 # History -----------------------------------------------------------------------
 
 
@@ -193,6 +199,12 @@ def quality_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.quality_history(read_history(spark, data_dir))
 
 
+def history_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run of the stored history: rows, rules, evaluated rows, worst rule."""
+    prepare_session(spark)
+    return history.history_runs(read_history(spark, data_dir))
+
+
 def quality_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """This run's failure percentages against the latest earlier run."""
     flagged = trip_layers(spark, data_dir).flagged
@@ -414,6 +426,37 @@ FROM (
 )
 """
 
+RECONCILE_BY_MONTH_SQL = T.TRIP_LAYERS_SQL + """
+, months AS (
+  SELECT date_trunc('month', pickup_ts) AS pickup_month, count(*) AS n_ingested,
+    count(*) FILTER (WHERE NOT is_valid) AS n_quarantined,
+    count(*) FILTER (WHERE is_valid) AS n_valid
+  FROM flagged GROUP BY 1
+), clean AS (
+  SELECT pickup_month, count(*) AS n_clean FROM silver GROUP BY 1
+)
+SELECT m.pickup_month, m.n_ingested, m.n_quarantined, m.n_valid - coalesce(c.n_clean, 0) AS n_duplicates,
+  coalesce(c.n_clean, 0) AS n_clean,
+  m.n_ingested - m.n_quarantined - (m.n_valid - coalesce(c.n_clean, 0)) = coalesce(c.n_clean, 0) AS balanced
+FROM months m LEFT JOIN clean c ON m.pickup_month IS NOT DISTINCT FROM c.pickup_month
+ORDER BY 1 NULLS FIRST
+"""
+
+HISTORY_RUNS_SQL = """
+WITH h AS (SELECT timezone('UTC', run_ts) AS run_ts, rule, failed_pct, total_records FROM dq_history),
+worst AS (
+  SELECT run_ts, rule AS worst_rule, failed_pct AS worst_failed_pct
+  FROM (SELECT *, row_number() OVER (PARTITION BY run_ts ORDER BY failed_pct DESC, rule) AS pos
+        FROM h WHERE failed_pct IS NOT NULL)
+  WHERE pos = 1
+)
+SELECT r.run_ts, r.n_rows, r.n_rules, r.total_records, w.worst_rule, w.worst_failed_pct
+FROM (SELECT run_ts, count(*) AS n_rows, count(DISTINCT rule) AS n_rules, max(total_records) AS total_records
+      FROM h GROUP BY 1) r
+LEFT JOIN worst w ON r.run_ts = w.run_ts
+ORDER BY 1
+"""
+
 QUALITY_HISTORY_SQL = """
 SELECT row_number() OVER (ORDER BY run_ts DESC, failed_pct DESC NULLS LAST, rule, dimension NULLS FIRST,
     failed_records NULLS FIRST, total_records NULLS FIRST) AS position,
