@@ -10,8 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sieve.functions import rules as R
-from sieve.operators import scoring
-from sieve.operators.flagging import flag_rules
+from sieve.operators.gate import gate
 from sieve.session import prepare_session
 
 # Allowed order status codes, case and spaces significant.
@@ -37,14 +36,15 @@ def lineitem_rules() -> list[R.Rule]:
 
 def orders_scorecard(orders: DataFrame) -> DataFrame:
     """The quality scorecard of the orders table."""
-    return scoring.scorecard(flag_rules(orders, order_rules()), order_rules())
+    return gate(orders, order_rules()).scorecard
 
 
 def clean_distinct(df: DataFrame, rules: list[R.Rule]) -> DataFrame:
     """Rows failing no rule, repeated rows collapsed to one, columns unchanged.
 
-    Validity is one fused predicate (NULL verdicts pass), which reaches the
-    scan as a filter; the distinct is a hash aggregation over all columns
+    Only validity is needed here, so it is one fused predicate (NULL verdicts
+    pass) that reaches the scan as a filter, instead of the full verdict
+    columns of ``gate``; the distinct is a hash aggregation over all columns
     with partial aggregation on every task.
     """
     return df.filter(validity_column_of(rules)).distinct()

@@ -1,6 +1,6 @@
 """Verdicts at the edges of every rule, on rows built here.
 
-The base trip has vendor 1, 2 passengers, amount 20, pickup 2023-03-01
+All trips are made up for the test. The base trip has vendor 1, 2 passengers, amount 20, pickup 2023-03-01
 10:00:00 and dropoff 15 minutes later; each case changes only what it names.
 """
 

@@ -1,4 +1,7 @@
-"""Empty input, rounding, division by zero and daylight saving."""
+"""Empty input, rounding, division by zero and daylight saving.
+
+Every trip here is made up for the test.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,8 @@
-"""Stored tables: whole replacement, widening appends, views, new processes."""
+"""Stored tables: whole replacement, widening appends, views, new processes.
+
+Rows written here are made up for the test, apart from the last test, which
+stores the layers of the smallest data folder.
+"""
 
 from __future__ import annotations
 
