@@ -2,9 +2,10 @@
 
 Each table lives in its own folder under the namespace's location. A write
 never touches the version that readers use: it goes to a fresh version
-folder, and Spark's job committer marks that folder complete with a
-``_SUCCESS`` file only after every task's output has been committed. The
-current version of a table is its newest complete version folder, so a
+folder, numbered one above the existing ones, and Spark's job committer
+marks that folder complete with a ``_SUCCESS`` file only after every task's
+output has been committed. The current version of a table is its
+highest-numbered complete version folder, so a
 replacement becomes visible all at once, a job that dies mid-write leaves the
 previous version in place, and a restarted job needs no cleanup: it simply
 writes another version. Appends are copy-on-write on small tables (the
@@ -20,7 +21,6 @@ process, so ``read`` re-registers a table found on storage.
 
 from __future__ import annotations
 
-import time
 import uuid
 from collections.abc import Sequence
 
@@ -95,16 +95,27 @@ class TableStore:
     def table_path(self, name: str) -> str:
         return f"{self.location}/{name}"
 
+    def _versions(self, name: str) -> list[str]:
+        """Version folder names, oldest first (complete or not)."""
+        base = self.table_path(name)
+        return sorted(
+            entry for entry, is_dir in list_dir(self.spark, base) if is_dir and entry.startswith(VERSION_PREFIX)
+        )
+
     def _new_version_path(self, name: str) -> str:
-        return f"{self.table_path(name)}/{VERSION_PREFIX}{time.time_ns():020d}_{uuid.uuid4().hex[:8]}"
+        """A folder numbered one above every existing version.
+
+        Numbers come from the listing, not from a clock, so a job restarted on
+        another machine whose clock runs behind still writes the newest one.
+        """
+        existing = self._versions(name)
+        number = int(existing[-1][len(VERSION_PREFIX):].split("_")[0]) + 1 if existing else 1
+        return f"{self.table_path(name)}/{VERSION_PREFIX}{number:012d}_{uuid.uuid4().hex[:8]}"
 
     def current_version(self, name: str) -> str | None:
         """Path of the newest complete version, or None if there is none."""
         base = self.table_path(name)
-        versions = sorted(
-            entry for entry, is_dir in list_dir(self.spark, base) if is_dir and entry.startswith(VERSION_PREFIX)
-        )
-        for entry in reversed(versions):
+        for entry in reversed(self._versions(name)):
             if path_exists(self.spark, f"{base}/{entry}/{COMMIT_MARKER}"):
                 return f"{base}/{entry}"
         return None

@@ -32,7 +32,7 @@ def test_overwrite_replaces_rows_and_schema(spark, store):
 def test_unfinished_version_is_never_read(spark, store):
     store.overwrite(spark.createDataFrame([(1,)], "x int"), "t")
     # A version folder without the commit marker, as a job that died mid-write leaves it.
-    broken = f"{store.table_path('t')}/v_99999999999999999999_dead"
+    broken = f"{store.table_path('t')}/v_999999999999_dead"
     spark.createDataFrame([(7,)], "x int").write.parquet(broken)
     os.remove(os.path.join(broken, "_SUCCESS"))
     assert [r.x for r in store.read("t").collect()] == [1]
@@ -126,3 +126,14 @@ def test_replacing_keeps_the_view_answering(spark, store):
     store.overwrite(spark.createDataFrame([(3, 4), (5, 6)], "a int, b int"), "gold")
     assert sorted(r.b for r in spark.table(f"{store.namespace}.v").collect()) == [4, 6]
     assert [r.b for r in view.collect()] in ([2], [4, 6])
+
+
+def test_a_version_left_unfinished_does_not_hide_later_writes(spark, store):
+    store.overwrite(spark.createDataFrame([(1,)], "x int"), "t")
+    # An unfinished version numbered above the first one, as a job that died mid-write leaves it.
+    dead = f"{store.table_path('t')}/v_000000000002_dead"
+    spark.createDataFrame([(7,)], "x int").write.parquet(dead)
+    os.remove(os.path.join(dead, "_SUCCESS"))
+    assert [r.x for r in store.read("t").collect()] == [1]
+    store.overwrite(spark.createDataFrame([(3,)], "x int"), "t")
+    assert [r.x for r in store.read("t").collect()] == [3]
