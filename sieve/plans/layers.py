@@ -8,7 +8,9 @@ the quality history is appended to: once per quality gate that completes its
 history write.
 
 The row counts each step reports come from ``DataFrame.observe`` during the
-writes, not from extra passes over the data.
+writes, not from extra passes over the data. Every observation sits in the
+final stage of its write job, never before a shuffle, so a map stage rerun
+after an executor loss cannot count rows twice.
 """
 
 from __future__ import annotations
@@ -25,6 +27,7 @@ from pyspark.sql import types as TT
 from sieve.operators import reconcile, scoring
 from sieve.operators.conform import SOURCE_FILE
 from sieve.operators.history import HISTORY_COLUMNS, stamp_run
+from sieve.operators.metrics import time_features
 from sieve.plans import trip_reports as TR
 from sieve.plans import trips as T
 from sieve.plans.quality_reports import read_history
@@ -129,13 +132,26 @@ class TripLake:
         quarantined, q_obs = _count(T.quarantine(flagged), "quarantined")
         self.store.overwrite(quarantined, "quarantine")
 
-        valid, before = _count(T.valid(flagged), "valid_before_dedup")
-        silver, after = _count(T.silver_of_valid(valid), "silver_rows")
+        # Copies per trip are counted by the deduplicating aggregation itself,
+        # and both totals are observed after its exchange, in the stage that
+        # writes: a rerun of the map stage cannot count rows twice there.
+        dedup_counts = Observation("dedup_counts")
+        keyed = (
+            T.valid(flagged)
+            .groupBy(*T.CORE)
+            .agg(F.count(F.lit(1)).alias("_copies"))
+            .observe(
+                dedup_counts,
+                F.coalesce(F.sum("_copies"), F.lit(0)).alias("before"),
+                F.count(F.lit(1)).alias("after"),
+            )
+        )
+        silver = time_features(keyed.drop("_copies"), "pickup_ts", "dropoff_ts").select(*T.SILVER_COLUMNS)
         out = self.store.overwrite(silver, "silver")
 
         report.quarantined = q_obs.get["n"]
-        report.valid_before_dedup = before.get["n"]
-        report.silver_rows = after.get["n"]
+        report.valid_before_dedup = dedup_counts.get["before"]
+        report.silver_rows = dedup_counts.get["after"]
         self.reports.append(report)
         return out.select(*T.SILVER_COLUMNS)
 
