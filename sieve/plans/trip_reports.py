@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from sieve.functions.timecols import hour_of, month_start
 from sieve.operators.metrics import compare, filter_month, filter_period, grouped_mean, grouped_total
+from sieve.operators.scoring import percent
 from sieve.plans import trips as T
 from sieve.session import prepare_session
 
@@ -130,6 +131,82 @@ def compare_hourly_passengers_of(bronze: DataFrame, gold: DataFrame) -> DataFram
     )
 
 
+# One pass for both sides ------------------------------------------------------
+#
+# Every trip rule reads only the five trip columns, which are also the
+# deduplication key. Grouping bronze once on that key with a copy count
+# therefore yields both sides of a comparison: raw metrics weight each trip
+# by its copies (invalid trips included), trusted metrics take each valid
+# trip once. One scan and one row-level exchange replace a second scan, and
+# the per-month (or per-hour) aggregation emits both sides together, so no
+# join is needed.
+
+
+def trip_copies(bronze: DataFrame) -> DataFrame:
+    """Distinct trips with ``copies`` and their validity."""
+    keyed = bronze.groupBy(*T.CORE).agg(F.count(F.lit(1)).alias("copies"))
+    return T.flagged(keyed).select(*T.CORE, "copies", "is_valid")
+
+
+def _raw_mean(value: str):
+    weighted = F.sum(F.col("copies") * F.col(value))
+    present = F.sum(F.when(F.col(value).isNotNull(), F.col("copies")))
+    return F.try_divide(weighted, present)
+
+
+def _trusted(value):
+    return F.when(F.col("is_valid"), value)
+
+
+def compare_monthly_amount_one_pass(bronze: DataFrame) -> DataFrame:
+    """``compare_monthly_amount_of`` computed from bronze in one pass."""
+    both = trip_copies(bronze).groupBy(month_start("pickup_ts").alias("pickup_month")).agg(
+        F.round(_raw_mean("total_amount"), 2).alias("avg_raw"),
+        F.sum("copies").alias("n_raw"),
+        F.round(F.avg(_trusted(F.col("total_amount"))), 2).alias("avg_trusted"),
+        F.count_if(F.col("is_valid")).alias("n_trusted"),
+    )
+    return (
+        both.filter(F.col("n_trusted") > 0)
+        .withColumn("delta_pct", percent(F.col("avg_trusted") - F.col("avg_raw"), "avg_raw", 2))
+        .select("pickup_month", "avg_raw", "avg_trusted", "delta_pct", "n_raw", "n_trusted")
+        .orderBy("pickup_month")
+    )
+
+
+def compare_monthly_revenue_one_pass(bronze: DataFrame) -> DataFrame:
+    """``compare_monthly_revenue_of`` computed from bronze in one pass."""
+    both = trip_copies(bronze).groupBy(month_start("pickup_ts").alias("pickup_month")).agg(
+        F.round(F.sum(F.col("copies") * F.col("total_amount")), 2).alias("revenue_raw"),
+        F.round(F.sum(_trusted(F.col("total_amount"))), 2).alias("revenue_trusted"),
+        F.count_if(F.col("is_valid")).alias("n_trusted"),
+    )
+    return (
+        both.filter(F.col("n_trusted") > 0)
+        .withColumn("delta_pct", percent(F.col("revenue_trusted") - F.col("revenue_raw"), "revenue_raw", 2))
+        .select("pickup_month", "revenue_raw", "revenue_trusted", "delta_pct")
+        .orderBy("pickup_month")
+    )
+
+
+def compare_hourly_passengers_one_pass(
+    bronze: DataFrame, start: str = T.ANALYSIS_MONTH_START, end: str = T.ANALYSIS_MONTH_END
+) -> DataFrame:
+    """``compare_hourly_passengers_of`` computed from bronze in one pass.
+
+    The month of the trusted side and the pickup range of the raw side select
+    the same rows, so the range filter goes into the scan for both.
+    """
+    both = trip_copies(filter_period(bronze, "pickup_ts", start, end)).groupBy(
+        hour_of("pickup_ts").alias("pickup_hour")
+    ).agg(
+        F.round(_raw_mean("passenger_count"), 3).alias("avg_raw"),
+        F.round(F.avg(_trusted(F.col("passenger_count"))), 3).alias("avg_trusted"),
+        F.count_if(F.col("is_valid")).alias("n_trusted"),
+    )
+    return both.filter(F.col("n_trusted") > 0).select("pickup_hour", "avg_raw", "avg_trusted").orderBy("pickup_hour")
+
+
 # Jobs over the batches in a folder -------------------------------------------
 
 
@@ -154,18 +231,15 @@ def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compare_monthly_amount(spark: SparkSession, data_dir: str) -> DataFrame:
-    layers = trip_layers(spark, data_dir)
-    return compare_monthly_amount_of(layers.bronze, layers.gold)
+    return compare_monthly_amount_one_pass(trip_layers(spark, data_dir).bronze)
 
 
 def compare_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    layers = trip_layers(spark, data_dir)
-    return compare_monthly_revenue_of(layers.bronze, layers.gold)
+    return compare_monthly_revenue_one_pass(trip_layers(spark, data_dir).bronze)
 
 
 def compare_hourly_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
-    layers = trip_layers(spark, data_dir)
-    return compare_hourly_passengers_of(layers.bronze, layers.gold)
+    return compare_hourly_passengers_one_pass(trip_layers(spark, data_dir).bronze)
 
 
 # Reference SQL (DuckDB) of the same reports, over the batch tables. ----------

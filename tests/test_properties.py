@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 
 from sieve.operators import dedup, scoring
 from sieve.plans import quality_reports as Q
+from sieve.plans import trip_reports as TR
 from sieve.plans import trips as T
+from sieve.sources.batches import batch_paths, scan_batches
 
 
 def test_valid_and_quarantined_rows_partition_bronze(spark, small_dir):
@@ -62,3 +64,21 @@ def test_previews_are_bounded_and_real(spark, small_dir):
     assert len(silver_rows) == 5
     silver = T.silver(T.flagged(T.bronze(spark, small_dir)))
     assert spark.createDataFrame(silver_rows, silver.schema).exceptAll(silver).count() == 0
+
+
+def test_one_pass_comparisons_equal_the_two_sided_ones(spark, small_dir):
+    layers = TR.trip_layers(spark, small_dir)
+    pairs = [
+        (TR.compare_monthly_amount_one_pass, TR.compare_monthly_amount_of),
+        (TR.compare_monthly_revenue_one_pass, TR.compare_monthly_revenue_of),
+        (TR.compare_hourly_passengers_one_pass, TR.compare_hourly_passengers_of),
+    ]
+    for one_pass, two_sided in pairs:
+        assert one_pass(layers.bronze).collect() == two_sided(layers.bronze, layers.gold).collect()
+
+
+def test_one_pass_comparison_scans_once_without_a_join(spark, small_dir):
+    plan = TR.compare_monthly_amount(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    groups = len(scan_batches(spark, batch_paths(small_dir, T.BATCH_NAMING, T.MONTHS)))
+    assert plan.count("FileScan parquet") == groups
+    assert "Join" not in plan
