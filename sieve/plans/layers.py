@@ -26,6 +26,7 @@ from pyspark.sql import types as TT
 
 from sieve.operators import reconcile, scoring
 from sieve.operators.conform import SOURCE_FILE
+from sieve.operators.flagging import IS_VALID
 from sieve.operators.history import HISTORY_COLUMNS, stamp_run
 from sieve.operators.metrics import time_features
 from sieve.plans import trip_reports as TR
@@ -118,10 +119,13 @@ class TripLake:
         report = GateReport(run_ts or run_start())
         rules = T.trip_rules()
         counts = Observation("rule_counts")
-        observed = T.flagged(self.store.read("bronze"), rules).observe(
+        bronze = self.store.read("bronze").select(*T.BRONZE_COLUMNS)
+        observed = T.flagged(bronze, rules).observe(
             counts, *scoring.count_columns(rules), F.count(F.lit(1)).alias(scoring.TOTAL)
         )
-        flagged = self.store.materialize(observed, "flagged")
+        # Stored partitioned by validity: quarantine and silver each read only
+        # their own part of the flagged rows.
+        flagged = self.store.overwrite(observed, "flagged", partition_by=[IS_VALID])
 
         # The rule counts were taken while the flagged rows were written.
         wide = self.spark.createDataFrame([Row(**counts.get)])

@@ -126,7 +126,10 @@ class TableStore:
     # reads and writes --------------------------------------------------------
 
     def read(self, name: str) -> DataFrame:
-        """The current version of a table, registered in the catalog."""
+        """The current version of a table, registered in the catalog.
+
+        Partition columns are stored in folder names and come last.
+        """
         version = self.current_version(name)
         if version is None:
             raise FileNotFoundError(f"table {self.namespace}.{name} has no complete version")

@@ -71,3 +71,13 @@ def test_incremental_load_completes_after_an_uncommitted_run(spark, small_dir):
     os.makedirs(os.path.join(table, ".spark-staging-dead", "_source_file=yellow_trips_2023_01.parquet"))
     assert len(L.load_bronze_increment(spark, small_dir, table)) == 5
     assert L.read_incremental_bronze(spark, table).count() == T.bronze(spark, small_dir).count()
+
+
+def test_quarantine_and_silver_read_only_their_part_of_flagged(spark, small_dir):
+    lake = L.TripLake.fresh(spark, "prune")
+    lake.ingest_bronze(small_dir)
+    lake.quality_gate()
+    flagged = lake.store.read("flagged")
+    assert flagged.columns == T.FLAGGED_COLUMNS
+    plan = T.quarantine(flagged)._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(is_valid" in plan
