@@ -186,9 +186,11 @@ class TripLake:
     # comparisons -----------------------------------------------------------
 
     def compare_monthly_amount(self) -> DataFrame:
+        """Average amount per month, stored bronze against stored gold."""
         return TR.compare_monthly_amount_of(self.store.read("bronze"), self.store.read("gold"))
 
     def compare_hourly_passengers(self) -> DataFrame:
+        """Average passengers per hour of May, stored bronze against stored gold."""
         return TR.compare_hourly_passengers_of(self.store.read("bronze"), self.store.read("gold"))
 
     # whole runs ------------------------------------------------------------
@@ -202,6 +204,7 @@ class TripLake:
         self.compare_hourly_passengers().collect()
 
     def layer_counts(self) -> DataFrame:
+        """Rows of each stored layer and of the history."""
         names = ["bronze", "quarantine", "silver", "gold", "history"]
         return reconcile.layer_counts([(n, self.store.read(n)) for n in names])
 
@@ -236,6 +239,7 @@ def load_bronze_increment(spark: SparkSession, landing_dir: str, table_path: str
 
 
 def read_incremental_bronze(spark: SparkSession, table_path: str) -> DataFrame:
+    """Bronze loaded batch by batch, in the bronze column order."""
     return incremental.read_partitioned(spark, table_path, BRONZE_SCHEMA, T.BRONZE_COLUMNS)
 
 

@@ -245,46 +245,57 @@ def rule_failures(spark: SparkSession, data_dir: str, rule_name: str) -> DataFra
 
 
 def pickup_not_null_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bronze rows failing pickup_not_null: NULL pickup time."""
     return rule_failures(spark, data_dir, "pickup_not_null")
 
 
 def dropoff_not_null_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bronze rows failing dropoff_not_null: NULL dropoff time."""
     return rule_failures(spark, data_dir, "dropoff_not_null")
 
 
 def total_amount_not_null_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bronze rows failing total_amount_not_null: NULL amount."""
     return rule_failures(spark, data_dir, "total_amount_not_null")
 
 
 def passenger_count_not_null_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bronze rows failing passenger_count_not_null: NULL passenger count."""
     return rule_failures(spark, data_dir, "passenger_count_not_null")
 
 
 def total_amount_positive_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bronze rows failing total_amount_positive: amount at or below zero."""
     return rule_failures(spark, data_dir, "total_amount_positive")
 
 
 def total_amount_within_cap_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bronze rows failing total_amount_within_cap: amount above the cap (or NaN)."""
     return rule_failures(spark, data_dir, "total_amount_within_cap")
 
 
 def passenger_count_in_range_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bronze rows failing passenger_count_in_range: passengers outside 1 to 6 (or NaN)."""
     return rule_failures(spark, data_dir, "passenger_count_in_range")
 
 
 def dropoff_after_pickup_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bronze rows failing dropoff_after_pickup: dropoff not after pickup."""
     return rule_failures(spark, data_dir, "dropoff_after_pickup")
 
 
 def trip_duration_within_24h_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bronze rows failing trip_duration_within_24h: duration not in (0, 24 h]."""
     return rule_failures(spark, data_dir, "trip_duration_within_24h")
 
 
 def pickup_within_period_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bronze rows failing pickup_within_period: pickup outside the period."""
     return rule_failures(spark, data_dir, "pickup_within_period")
 
 
 def vendor_id_valid_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bronze rows failing vendor_id_valid: unknown vendor code."""
     return rule_failures(spark, data_dir, "vendor_id_valid")
 
 

@@ -19,6 +19,7 @@ MAX_DISCOUNT = 0.10
 
 
 def order_rules() -> list[R.Rule]:
+    """Order date present, positive total price, known status code."""
     return [
         R.not_null("orderdate_not_null", "o_orderdate", "completeness"),
         R.greater_than("totalprice_positive", "o_totalprice", 0, "validity"),
@@ -27,6 +28,7 @@ def order_rules() -> list[R.Rule]:
 
 
 def lineitem_rules() -> list[R.Rule]:
+    """Ship date present, positive quantity, discount between 0 and 10%."""
     return [
         R.not_null("shipdate_not_null", "l_shipdate", "completeness"),
         R.greater_than("quantity_positive", "l_quantity", 0, "validity"),

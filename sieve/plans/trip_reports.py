@@ -211,34 +211,42 @@ def compare_hourly_passengers_one_pass(
 
 
 def monthly_raw(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw average amount and trips per pickup month, before any cleaning."""
     return monthly_raw_of(trip_layers(spark, data_dir).bronze)
 
 
 def monthly_trusted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trusted average amount and trips per pickup month, on gold."""
     return monthly_trusted_of(trip_layers(spark, data_dir).gold)
 
 
 def hourly_raw(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw average passengers per pickup hour in May."""
     return hourly_raw_of(trip_layers(spark, data_dir).bronze)
 
 
 def hourly_trusted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trusted average passengers per pickup hour in May, on gold."""
     return hourly_trusted_of(trip_layers(spark, data_dir).gold)
 
 
 def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trusted revenue and trips per pickup month, on gold."""
     return monthly_revenue_of(trip_layers(spark, data_dir).gold)
 
 
 def compare_monthly_amount(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average amount per month, raw against trusted, with both counts and the change."""
     return compare_monthly_amount_one_pass(trip_layers(spark, data_dir).bronze)
 
 
 def compare_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue per month, raw against trusted, with the change."""
     return compare_monthly_revenue_one_pass(trip_layers(spark, data_dir).bronze)
 
 
 def compare_hourly_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average passengers per hour of May, raw against trusted."""
     return compare_hourly_passengers_one_pass(trip_layers(spark, data_dir).bronze)
 
 

@@ -58,6 +58,7 @@ class GateStream:
     checkpoint: str
 
     def start(self, spark: SparkSession, bronze_rows: DataFrame, available_now: bool = True) -> list[StreamingQuery]:
+        """Start the quarantine and silver queries over a bronze stream."""
         prepare_session(spark)
         use_rocksdb_state(spark)
         started = []

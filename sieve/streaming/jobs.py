@@ -35,6 +35,7 @@ def run_bronze_stream(spark: SparkSession, data_dir: str, workspace: str) -> Bro
 
 
 def run_gate_stream(spark: SparkSession, bronze: BronzeStream, workspace: str) -> GateStream:
+    """Gate the streamed bronze file by file, then restart the gate once."""
     gate = GateStream(f"{workspace}/quarantine", f"{workspace}/silver", f"{workspace}/checkpoints/gate")
     _await(gate.start(spark, bronze.bronze_stream(spark, max_files=1)))
     _await(gate.start(spark, bronze.bronze_stream(spark, max_files=1)))
