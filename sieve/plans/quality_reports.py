@@ -164,17 +164,35 @@ def rows_per_source_file(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def layer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows of each layer of one run, each counted from its own layer."""
+    """Rows of each layer of one run.
+
+    Bronze, flagged and quarantine are the same rows seen before and after
+    the verdicts, so one aggregation over the flagged rows counts all three;
+    silver and gold are the same distinct trips, counted once after the
+    deduplicating exchange. Two scans instead of five. (Stored layers are
+    each counted from their own table by ``TripLake.layer_counts``.)
+    """
     layers = trip_layers(spark, data_dir)
-    return reconcile.layer_counts(
-        [
-            ("bronze", layers.bronze),
-            ("flagged", layers.flagged),
-            ("quarantine", T.quarantine(layers.flagged)),
-            ("silver", layers.silver),
-            ("gold", layers.gold),
-        ]
+    rows = layers.flagged.agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(~F.col(IS_VALID)).alias("quarantined")
+    ).select(
+        F.inline(
+            F.array(
+                F.struct(F.lit("bronze").alias("layer"), F.col("rows").alias("n")),
+                F.struct(F.lit("flagged").alias("layer"), F.col("rows").alias("n")),
+                F.struct(F.lit("quarantine").alias("layer"), F.col("quarantined").alias("n")),
+            )
+        )
+    )
+    clean = layers.silver.agg(F.count(F.lit(1)).alias("n")).select(
+        F.inline(
+            F.array(
+                F.struct(F.lit("silver").alias("layer"), F.col("n").alias("n")),
+                F.struct(F.lit("gold").alias("layer"), F.col("n").alias("n")),
+            )
+        )
     )
+    return rows.unionByName(clean)
 
 
 def reconcile_layers(spark: SparkSession, data_dir: str) -> DataFrame:
