@@ -41,6 +41,7 @@ JOBS = {
     "rule_failures_by_source": Q.rule_failures_by_source,
     "rule_failures_by_month": Q.rule_failures_by_month,
     "rule_failures_by_vendor": Q.rule_failures_by_vendor,
+    "zone_quality": Q.zone_quality,
     "failure_reason_combinations": Q.failure_reason_combinations,
     "quarantine_preview": Q.quarantine_preview,
     "silver_preview": Q.silver_preview,

@@ -100,6 +100,23 @@ def rule_failures_by_vendor(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.scorecard_by(flagged, T.trip_rules(), ["vendor_id"])
 
 
+def zone_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, quarantined rows and their share per pickup zone, busiest first.
+
+    Bronze is read with the trip contract widened by the pickup zone. One
+    zone holds a large share of all trips; the grouping aggregates partially
+    on every task, so that zone costs one row per task in the exchange.
+    """
+    prepare_session(spark)
+    flagged = T.flagged(T.bronze(spark, data_dir, contract=T.ZONE_CONTRACT))
+    return (
+        flagged.groupBy("pickup_zone")
+        .agg(F.count(F.lit(1)).alias("n_rows"), F.count_if(~F.col(IS_VALID)).alias("n_quarantined"))
+        .withColumn("quarantined_pct", scoring.percent("n_quarantined", "n_rows", 2))
+        .orderBy(F.desc("n_rows"), F.asc_nulls_first("pickup_zone"))
+    )
+
+
 def failure_reason_combinations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantined rows per combination of failed rules."""
     flagged = trip_layers(spark, data_dir).flagged
@@ -376,6 +393,14 @@ SELECT vendor_id, rule, failed_records, total_records,
 FROM ({_long_form("vendor_id")})
 """
 
+ZONE_QUALITY_SQL = T.TRIP_LAYERS_SQL.replace(
+    T.BRONZE_SQL, T.bronze_sql("CAST(PULocationID AS BIGINT) AS pickup_zone, ")
+) + """
+SELECT pickup_zone, count(*) AS n_rows, count(*) FILTER (WHERE NOT is_valid) AS n_quarantined,
+  round(100.0 * CAST(count(*) FILTER (WHERE NOT is_valid) AS DOUBLE) / count(*), 2) AS quarantined_pct
+FROM flagged GROUP BY 1 ORDER BY n_rows DESC, pickup_zone NULLS FIRST
+"""
+
 RULE_FAILURES_BY_MONTH_SQL = T.TRIP_LAYERS_SQL.replace(
     "SELECT *, CAST(floor(epoch(dropoff_ts))", "SELECT *, date_trunc('month', pickup_ts) AS pickup_month, CAST(floor(epoch(dropoff_ts))"
 ) + f"""

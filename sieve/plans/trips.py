@@ -130,16 +130,24 @@ def bronze(
     months: Sequence[str] = MONTHS,
     ingestion_ts: _dt.datetime | None = None,
     paths: Sequence[str] | None = None,
+    contract: Sequence[Field] = tuple(TRIP_CONTRACT),
 ) -> DataFrame:
     """Every row of the monthly batches in ``folder``, conformed, with lineage.
 
     Each distinct physical schema gets its own scan and cast; the conformed
     scans are stacked by name. Repeated and re-delivered rows are all kept.
+    A wider ``contract`` keeps more source columns (after the five trip
+    columns and before the lineage).
     """
     paths = list(paths) if paths is not None else batch_paths(folder, BATCH_NAMING, months)
     ts = ingestion_ts or run_start()
     scans = scan_batches(spark, paths)
-    return union_batches([conform_scan(s, TRIP_CONTRACT, ts, files) for s, files in scans]).select(*BRONZE_COLUMNS)
+    columns = [f.target for f in contract] + LINEAGE
+    return union_batches([conform_scan(s, contract, ts, files) for s, files in scans]).select(*columns)
+
+
+# The trip contract widened with the pickup zone, for reports by zone.
+ZONE_CONTRACT = TRIP_CONTRACT + [Field("PULocationID", "pickup_zone", "long")]
 
 
 def flagged(bronze_df: DataFrame, rules: Sequence[Rule] | None = None) -> DataFrame:
@@ -203,20 +211,26 @@ def with_pickup_month(df: DataFrame) -> DataFrame:
 # independently of the DataFrame code, for tests that compare the two. The
 # January batch stores zoned timestamps, which are turned into UTC
 # wall-clock values; the other batches store zone-less ones.
-def _bronze_branch(table: str, zoned: bool) -> str:
+def _bronze_branch(table: str, zoned: bool, extra: str = "") -> str:
     def ts(c: str) -> str:
         return f"timezone('UTC', {c})" if zoned else f"CAST({c} AS TIMESTAMP)"
 
     return (
         f"SELECT CAST(VendorID AS BIGINT) AS vendor_id, CAST(passenger_count AS DOUBLE) AS passenger_count, "
         f"CAST(total_amount AS DOUBLE) AS total_amount, {ts('tpep_pickup_datetime')} AS pickup_ts, "
-        f"{ts('tpep_dropoff_datetime')} AS dropoff_ts, '{table}.parquet' AS _source_file FROM {table}"
+        f"{ts('tpep_dropoff_datetime')} AS dropoff_ts, {extra}'{table}.parquet' AS _source_file FROM {table}"
     )
 
 
-BRONZE_SQL = "\n  UNION ALL ".join(
-    _bronze_branch(BATCH_NAMING.file_name(m)[: -len(".parquet")], zoned=(m == "2023-01")) for m in MONTHS
-)
+def bronze_sql(extra: str = "") -> str:
+    """The bronze branches over the five batch tables; ``extra`` adds columns."""
+    return "\n  UNION ALL ".join(
+        _bronze_branch(BATCH_NAMING.file_name(m)[: -len(".parquet")], zoned=(m == "2023-01"), extra=extra)
+        for m in MONTHS
+    )
+
+
+BRONZE_SQL = bronze_sql()
 
 FLAGGED_SQL = """
 SELECT *,

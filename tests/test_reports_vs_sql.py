@@ -36,6 +36,7 @@ CASES = [
     ("rule_failures_by_source", Q.rule_failures_by_source, Q.RULE_FAILURES_BY_SOURCE_SQL, None),
     ("rule_failures_by_month", Q.rule_failures_by_month, Q.RULE_FAILURES_BY_MONTH_SQL, None),
     ("rule_failures_by_vendor", Q.rule_failures_by_vendor, Q.RULE_FAILURES_BY_VENDOR_SQL, None),
+    ("zone_quality", Q.zone_quality, Q.ZONE_QUALITY_SQL, ORDERED),
     ("failure_reason_combinations", Q.failure_reason_combinations, Q.FAILURE_REASON_COMBINATIONS_SQL, ORDERED),
     ("duplicate_report", Q.duplicate_report, Q.DUPLICATE_REPORT_SQL, None),
     ("duplicate_groups", Q.duplicate_groups, Q.DUPLICATE_GROUPS_SQL, None),
@@ -88,7 +89,7 @@ ODD_CASES = [c for c in CASES if c[0] in {
     "compare_monthly_amount", "scorecard", "rule_failures_by_month", "rule_failures_by_vendor", "duplicate_groups",
     "cross_batch_duplicates", "late_rows_by_source", "quality_history", "quality_trend",
     "failure_reason_combinations", "lineitem_quality_gate", "orders_quality_gate", "reconcile_layers",
-    "reconcile_by_month", "history_runs",
+    "reconcile_by_month", "history_runs", "zone_quality",
 }]
 
 
