@@ -14,7 +14,8 @@ quality history) and widen the schema by name.
 Older versions are kept, like a table format's time travel; deleting them is
 a retention decision left to whoever operates the storage.
 
-Tables are also registered in Spark's catalog as external Parquet tables so
+Tables are Parquet by default (ORC on request) and are registered in
+Spark's catalog as external tables so
 that SQL and views can use them. The catalog may be in-memory and per
 process, so ``read`` re-registers a table found on storage.
 """
@@ -54,10 +55,12 @@ def list_dir(spark: SparkSession, path: str) -> list[tuple[str, bool]]:
 class TableStore:
     """Tables of one namespace, stored under ``location``."""
 
-    def __init__(self, spark: SparkSession, namespace: str, location: str):
+    def __init__(self, spark: SparkSession, namespace: str, location: str, file_format: str = "parquet"):
         self.spark = spark
         self.namespace = namespace
         self.location = location.rstrip("/")
+        # Any file format whose writer commits with _SUCCESS: parquet, orc.
+        self.file_format = file_format
         # Versions this store wrote, with their schemas, to skip schema inference.
         self._written: dict[str, tuple[str, T.StructType]] = {}
 
@@ -88,7 +91,7 @@ class TableStore:
             self.spark.catalog.refreshTable(full)
             return
         self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
-        self.spark.catalog.createTable(full, path=version_path, source="parquet", schema=schema)
+        self.spark.catalog.createTable(full, path=version_path, source=self.file_format, schema=schema)
 
     # versions ----------------------------------------------------------------
 
@@ -135,8 +138,8 @@ class TableStore:
             raise FileNotFoundError(f"table {self.namespace}.{name} has no complete version")
         known = self._written.get(name)
         if known is not None and known[0] == version:
-            return self.spark.read.schema(known[1]).parquet(version)
-        df = self.spark.read.parquet(version)
+            return self.spark.read.schema(known[1]).format(self.file_format).load(version)
+        df = self.spark.read.format(self.file_format).load(version)
         self._register(name, version, df.schema)
         self._written[name] = (version, df.schema)
         return df
@@ -146,10 +149,10 @@ class TableStore:
     ) -> DataFrame:
         """Replace a table's rows and schema whole; return the rows read back."""
         version = self._new_version_path(name)
-        writer = df.write.mode("errorifexists")
+        writer = df.write.format(self.file_format).mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(version)
+        writer.save(version)
         # Partition columns are stored in folder names and read back last.
         parts = set(partition_by)
         schema = T.StructType(
@@ -157,7 +160,7 @@ class TableStore:
         )
         self._register(name, version, schema)
         self._written[name] = (version, schema)
-        return self.spark.read.schema(schema).parquet(version).select(*df.columns)
+        return self.spark.read.schema(schema).format(self.file_format).load(version).select(*df.columns)
 
     def append(self, df: DataFrame, name: str) -> DataFrame:
         """Append rows, creating the table or widening it with new columns.

@@ -137,3 +137,12 @@ def test_a_version_left_unfinished_does_not_hide_later_writes(spark, store):
     assert [r.x for r in store.read("t").collect()] == [1]
     store.overwrite(spark.createDataFrame([(3,)], "x int"), "t")
     assert [r.x for r in store.read("t").collect()] == [3]
+
+
+def test_orc_tables_work_the_same_way(spark, tmp_path):
+    store = TableStore(spark, f"o_{os.urandom(4).hex()}", str(tmp_path / "orc"), file_format="orc")
+    store.overwrite(spark.createDataFrame([(1, "a")], "x int, y string"), "t")
+    store.append(spark.createDataFrame([(2, "b", 1.5)], "x int, y string, z double"), "t")
+    rows = sorted(tuple(r) for r in store.read("t").collect())
+    assert rows == [(1, "a", None), (2, "b", 1.5)]
+    assert any(f.endswith(".orc") for f in os.listdir(store.current_version("t")))
