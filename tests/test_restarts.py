@@ -81,3 +81,24 @@ def test_quarantine_and_silver_read_only_their_part_of_flagged(spark, small_dir)
     assert flagged.columns == T.FLAGGED_COLUMNS
     plan = T.quarantine(flagged)._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(is_valid" in plan
+
+
+def test_restart_after_writes_died_midway_needs_no_cleanup(spark, small_dir):
+    seed = Q.read_history(spark, small_dir)
+    lake = L.TripLake.fresh(spark, "crashed", seed)
+    lake.refresh(small_dir)
+    before = _counts(lake.layer_counts())
+    # Made-up debris: each layer gets a newer version folder without a commit marker,
+    # as writes that died before their job committed leave behind.
+    for layer in ["bronze", "flagged", "quarantine", "silver", "gold", "history"]:
+        base = lake.store.table_path(layer)
+        newest = sorted(v for v in os.listdir(base) if v.startswith("v_"))[-1]
+        number = int(newest[2:].split("_")[0]) + 1
+        debris = os.path.join(base, f"v_{number:012d}_dead")
+        spark.createDataFrame([(1,)], "x int").write.parquet(debris)
+        os.remove(os.path.join(debris, "_SUCCESS"))
+    assert _counts(lake.layer_counts()) == before
+    lake.refresh(small_dir)
+    after = _counts(lake.layer_counts())
+    assert {k: v for k, v in after.items() if k != "history"} == {k: v for k, v in before.items() if k != "history"}
+    assert after["history"] == before["history"] + 11
