@@ -146,3 +146,34 @@ def test_orc_tables_work_the_same_way(spark, tmp_path):
     rows = sorted(tuple(r) for r in store.read("t").collect())
     assert rows == [(1, "a", None), (2, "b", 1.5)]
     assert any(f.endswith(".orc") for f in os.listdir(store.current_version("t")))
+
+
+SECOND_PROCESS = """
+import sys
+from pyspark.sql import SparkSession
+from sieve.sources.tables import TableStore
+
+spark = SparkSession.builder.master("local[1]").config("spark.ui.enabled", "false").getOrCreate()
+store = TableStore(spark, sys.argv[1], sys.argv[2])
+rows = sorted(r.x for r in store.read("t").collect())
+via_sql = spark.sql(f"SELECT count(*) AS n FROM `{sys.argv[1]}`.t").first().n
+print("ROWS", rows, via_sql)
+spark.stop()
+"""
+
+
+def test_a_second_process_reads_the_current_version(spark, store, tmp_path):
+    import subprocess
+    import sys
+
+    store.overwrite(spark.createDataFrame([(1,)], "x int"), "t")
+    store.overwrite(spark.createDataFrame([(2,), (3,)], "x int"), "t")
+    script = tmp_path / "reader.py"
+    script.write_text(SECOND_PROCESS)
+    repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    env = dict(os.environ, PYTHONPATH=repo + os.pathsep + os.environ.get("PYTHONPATH", ""))
+    out = subprocess.run(
+        [sys.executable, str(script), store.namespace, store.location],
+        capture_output=True, text=True, timeout=300, env=env,
+    )
+    assert "ROWS [2, 3] 2" in out.stdout, out.stderr[-2000:]
