@@ -13,7 +13,6 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sieve.plans import trips as T
 from sieve.session import new_workspace
 from sieve.sources.tables import TableStore
 from sieve.streaming.bronze_stream import BronzeStream
