@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import os
 import shutil
+import time
 
+from sieve.operators import scoring
+from sieve.plans import trip_reports as TR
 from sieve.plans import trips as T
 from sieve.session import new_workspace
 from sieve.streaming import jobs as S
@@ -44,9 +47,6 @@ def test_streaming_gate_equals_batch_gate(spark, small_dir):
 
 
 def test_running_monitors_equal_batch_results(spark, small_dir):
-    from sieve.operators import scoring
-    from sieve.plans import trip_reports as TR
-
     flagged = T.flagged(T.bronze(spark, small_dir))
     counts = S.streaming_rule_counts(spark, small_dir).collect()
     assert as_bag(counts) == as_bag(scoring.scorecard(flagged, T.trip_rules()).collect())
@@ -62,3 +62,21 @@ def test_gate_stream_restarts_without_repeating(spark, small_dir):
         for q in gate.start(spark, bronze.bronze_stream(spark, max_files=2)):
             q.awaitTermination()
     assert gate.silver(spark).count() == T.silver(T.flagged(T.bronze(spark, small_dir))).count()
+
+
+def test_gate_stopped_midway_resumes_without_loss_or_repeats(spark, small_dir):
+    workspace = new_workspace(spark, "stream-gate-stop")
+    bronze = S.run_bronze_stream(spark, small_dir, workspace)
+    gate = GateStream(f"{workspace}/quarantine", f"{workspace}/silver", f"{workspace}/checkpoints/gate")
+    running = gate.start(spark, bronze.bronze_stream(spark, max_files=1), available_now=False)
+    deadline = time.time() + 120
+    while time.time() < deadline and not all((q.lastProgress or {}).get("batchId", -1) >= 0 for q in running):
+        time.sleep(0.2)
+    for q in running:
+        q.stop()
+    for q in gate.start(spark, bronze.bronze_stream(spark, max_files=1)):
+        q.awaitTermination()
+    flagged = T.flagged(T.bronze(spark, small_dir))
+    assert as_bag(gate.silver(spark).collect()) == as_bag(T.silver(flagged).collect())
+    cols = T.CORE + ["_source_file"]
+    assert as_bag(gate.quarantine(spark).select(*cols).collect()) == as_bag(T.quarantine(flagged).select(*cols).collect())
