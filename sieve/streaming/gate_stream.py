@@ -34,8 +34,14 @@ ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateS
 
 
 def use_rocksdb_state(spark: SparkSession) -> None:
-    """Keep streaming state in RocksDB (read when a stateful query first starts)."""
+    """Keep streaming state in RocksDB (read when a stateful query first starts).
+
+    Changelog checkpointing uploads only the keys a micro-batch changed rather
+    than a snapshot of the whole store, which keeps checkpoints cheap when the
+    state holds every distinct trip seen so far.
+    """
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+    spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
 
 
 def silver_stream(bronze_rows: DataFrame) -> DataFrame:
