@@ -73,16 +73,19 @@ class TripLake:
     namespace: str
     location: str
     history_seed: DataFrame | None = None
+    file_format: str = "parquet"
     reports: list[GateReport] = field(default_factory=list)
 
     def __post_init__(self) -> None:
         prepare_session(self.spark)
-        self.store = TableStore(self.spark, self.namespace, self.location)
+        self.store = TableStore(self.spark, self.namespace, self.location, self.file_format)
 
     @classmethod
-    def fresh(cls, spark: SparkSession, label: str, history_seed: DataFrame | None = None) -> "TripLake":
+    def fresh(
+        cls, spark: SparkSession, label: str, history_seed: DataFrame | None = None, file_format: str = "parquet"
+    ) -> "TripLake":
         """A lake in a new folder under the session's shared directory."""
-        return cls(spark, f"{label}_{uuid.uuid4().hex[:8]}", new_workspace(spark, label), history_seed)
+        return cls(spark, f"{label}_{uuid.uuid4().hex[:8]}", new_workspace(spark, label), history_seed, file_format)
 
     # bronze --------------------------------------------------------------
 

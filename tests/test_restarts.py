@@ -102,3 +102,12 @@ def test_restart_after_writes_died_midway_needs_no_cleanup(spark, small_dir):
     after = _counts(lake.layer_counts())
     assert {k: v for k, v in after.items() if k != "history"} == {k: v for k, v in before.items() if k != "history"}
     assert after["history"] == before["history"] + 11
+
+
+def test_the_stored_layers_can_be_orc(spark, small_dir):
+    lake = L.TripLake.fresh(spark, "orc", file_format="orc")
+    lake.ingest_bronze(small_dir)
+    silver = lake.quality_gate()
+    lake.publish_gold()
+    assert silver.count() == T.silver(T.flagged(T.bronze(spark, small_dir))).count()
+    assert lake.gold_monthly_summary().count() == 5
