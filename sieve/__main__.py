@@ -1,8 +1,15 @@
 """Run one job from the command line.
 
     python -m sieve JOB FOLDER [--out PATH] [--rows N]
+    python -m sieve refresh FOLDER --namespace NAME --location PATH
     python -m sieve --list
 
+``refresh`` runs the stored pipeline once (ingest, quality gate, gold and
+both comparisons) into a namespace whose tables live under PATH, seeding the
+quality history from FOLDER's ``dq_history.parquet`` the first time, and
+shows the size of every layer. Rerunning it replaces the layers whole and
+appends one more scorecard to the history.
+
 FOLDER holds the monthly batch files (and the stored quality history). The
 result is shown, or written as Parquet to PATH (which must not exist yet).
 The session must name a shared ``spark.checkpoint.dir`` for jobs that store
@@ -22,12 +29,27 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--out", help="write the result as Parquet here instead of showing it")
     parser.add_argument("--rows", type=int, default=50, help="rows to show (default 50)")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
+    parser.add_argument("--namespace", help="refresh: namespace of the stored tables")
+    parser.add_argument("--location", help="refresh: shared folder holding the namespace's tables")
     args = parser.parse_args(argv)
 
     from sieve.jobs import JOBS
 
     if args.list:
-        print("\n".join(sorted(JOBS)))
+        print("\n".join(sorted([*JOBS, "refresh"])))
+        return 0
+    if args.job == "refresh":
+        if not (args.folder and args.namespace and args.location):
+            parser.error("refresh needs a folder, --namespace and --location")
+        from pyspark.sql import SparkSession
+
+        from sieve.plans.layers import TripLake
+        from sieve.plans.quality_reports import read_history
+
+        spark = SparkSession.builder.appName("sieve refresh").config("spark.ui.enabled", "false").getOrCreate()
+        lake = TripLake(spark, args.namespace, args.location, read_history(spark, args.folder))
+        lake.refresh(args.folder)
+        lake.layer_counts().show(truncate=False)
         return 0
     if args.job not in JOBS or not args.folder:
         parser.error(f"give a job ({', '.join(sorted(JOBS)[:5])}, ...) and a folder; --list shows all jobs")

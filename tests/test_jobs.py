@@ -17,4 +17,4 @@ def test_every_rule_and_report_has_a_job():
 def test_command_line_lists_jobs(capsys):
     assert cli.main(["--list"]) == 0
     listed = capsys.readouterr().out.split()
-    assert listed == sorted(JOBS)
+    assert listed == sorted([*JOBS, "refresh"])
