@@ -18,3 +18,12 @@ def test_command_line_lists_jobs(capsys):
     assert cli.main(["--list"]) == 0
     listed = capsys.readouterr().out.split()
     assert listed == sorted([*JOBS, "refresh"])
+
+
+def test_refresh_twice_appends_one_scorecard_per_run(spark, small_dir, tmp_path, capsys):
+    location = str(tmp_path / "lake")
+    for _ in range(2):
+        assert cli.main(["refresh", small_dir, "--namespace", "nightly_test", "--location", location]) == 0
+    shown = capsys.readouterr().out
+    history = [int(line.split("|")[2]) for line in shown.splitlines() if line.startswith("|history")]
+    assert history[1] - history[0] == 11
