@@ -12,7 +12,8 @@ writes another version. Appends are copy-on-write on small tables (the
 quality history) and widen the schema by name.
 
 Older versions are kept, like a table format's time travel; deleting them is
-a retention decision left to whoever operates the storage.
+a retention decision left to whoever operates the storage. A table has one
+writer at a time (its pipeline run); readers may come and go freely.
 
 Tables are Parquet by default (ORC on request) and are registered in
 Spark's catalog as external tables so
