@@ -45,6 +45,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def make_dirs(spark: SparkSession, path: str) -> None:
+    """Create a folder (and its parents) if it is absent."""
+    fs, hpath = _fs(spark, path)
+    fs.mkdirs(hpath)
+
+
 def list_dir(spark: SparkSession, path: str) -> list[tuple[str, bool]]:
     """(name, is_directory) of the entries of ``path``; empty if it is absent."""
     fs, hpath = _fs(spark, path)

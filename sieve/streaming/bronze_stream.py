@@ -28,6 +28,7 @@ from sieve.plans import trips as T
 from sieve.plans.layers import BRONZE_SCHEMA, read_incremental_bronze
 from sieve.session import run_start, prepare_session
 from sieve.sources.incremental import load_new_batches
+from sieve.sources.tables import make_dirs
 
 
 # The fixed schema of Spark's binaryFile source.
@@ -87,7 +88,12 @@ class BronzeStream:
         return read_incremental_bronze(spark, self.bronze_path)
 
     def bronze_stream(self, spark: SparkSession, max_files: int = 1) -> DataFrame:
-        """Bronze rows as a stream, file by file as partitions are committed."""
+        """Bronze rows as a stream, file by file as partitions are committed.
+
+        The folder is created if no batch has landed yet, so the stream can
+        be started before the ingest has written anything.
+        """
+        make_dirs(spark, self.bronze_path)
         return (
             spark.readStream.schema(BRONZE_SCHEMA)
             .option("maxFilesPerTrigger", max_files)

@@ -29,6 +29,12 @@ from pyspark.sql.streaming import StreamingQuery
 from sieve.operators.metrics import time_features
 from sieve.plans import trips as T
 from sieve.session import prepare_session
+from sieve.sources.tables import make_dirs
+
+SILVER_SCHEMA = (
+    "vendor_id long, passenger_count double, total_amount double, pickup_ts timestamp, dropoff_ts timestamp, "
+    "pickup_month timestamp, pickup_hour int, trip_duration_min double"
+)
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -89,6 +95,15 @@ class GateStream:
         return spark.read.parquet(self.quarantine_path).select(*T.QUARANTINE_COLUMNS)
 
     def silver_rows_stream(self, spark: SparkSession, max_files: int = 1) -> DataFrame:
-        """Silver as a stream, from the committed micro-batches of its sink."""
-        schema = spark.read.parquet(self.silver_path).schema
-        return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).parquet(self.silver_path)
+        """Silver as a stream, from the committed micro-batches of its sink.
+
+        The schema is given and the folder created if absent, so the stream
+        can start before silver exists.
+        """
+        make_dirs(spark, self.silver_path)
+        return (
+            spark.readStream.schema(SILVER_SCHEMA)
+            .option("maxFilesPerTrigger", max_files)
+            .parquet(self.silver_path)
+            .select(*T.SILVER_COLUMNS)
+        )

@@ -74,3 +74,34 @@ def streaming_monthly_amount(spark: SparkSession, data_dir: str) -> DataFrame:
     for _ in range(2):
         _await([start_monthly_amount(spark, gate.silver_rows_stream(spark, max_files=16), monitor)])
     return monitor.current().select("pickup_month", "avg_trusted", "n_trusted").orderBy("pickup_month")
+
+
+def run_continuously(spark: SparkSession, landing_dir: str, location: str, once: bool = False) -> list:
+    """Start every stream over one landing folder, with state under ``location``.
+
+    Bronze ingest, the gate (quarantine and silver) and both monitors run
+    side by side, each with its own checkpoint, so any of them can be stopped
+    and restarted on its own. With ``once`` every stream processes what has
+    landed and stops; otherwise they trigger every minute until stopped.
+    Returns the started queries.
+    """
+    available_now = once
+    bronze = BronzeStream(landing_dir, f"{location}/bronze", f"{location}/checkpoints/bronze", max_files=8)
+    queries = [bronze.start(spark, available_now)]
+    if once:
+        _await(queries)
+    gate = GateStream(f"{location}/quarantine", f"{location}/silver", f"{location}/checkpoints/gate")
+    gate_queries = gate.start(spark, bronze.bronze_stream(spark, max_files=8), available_now)
+    queries += gate_queries
+    if once:
+        _await(gate_queries)
+    store = TableStore(spark, "trip_monitors", f"{location}/monitors")
+    counts = Monitor(store, "rule_counts", f"{location}/checkpoints/rule_counts")
+    queries.append(start_rule_counts(spark, bronze.bronze_stream(spark, max_files=8), counts, available_now))
+    if once:
+        _await(queries[-1:])
+    monthly = Monitor(store, "monthly_amount", f"{location}/checkpoints/monthly_amount")
+    queries.append(start_monthly_amount(spark, gate.silver_rows_stream(spark, max_files=64), monthly, available_now))
+    if once:
+        _await(queries[-1:])
+    return queries

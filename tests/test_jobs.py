@@ -17,7 +17,7 @@ def test_every_rule_and_report_has_a_job():
 def test_command_line_lists_jobs(capsys):
     assert cli.main(["--list"]) == 0
     listed = capsys.readouterr().out.split()
-    assert listed == sorted([*JOBS, "refresh"])
+    assert listed == sorted([*JOBS, "refresh", "stream"])
 
 
 def test_refresh_twice_appends_one_scorecard_per_run(spark, small_dir, tmp_path, capsys):
@@ -27,3 +27,16 @@ def test_refresh_twice_appends_one_scorecard_per_run(spark, small_dir, tmp_path,
     shown = capsys.readouterr().out
     history = [int(line.split("|")[2]) for line in shown.splitlines() if line.startswith("|history")]
     assert history[1] - history[0] == 11
+
+
+def test_stream_once_leaves_the_batch_results(spark, small_dir, tmp_path, capsys):
+    from sieve.operators import scoring
+    from sieve.sources.tables import TableStore
+
+    location = str(tmp_path / "streams")
+    assert cli.main(["stream", small_dir, "--location", location, "--once"]) == 0
+    counts = TableStore(spark, "trip_monitors", f"{location}/monitors").read("rule_counts")
+    flagged = T.flagged(T.bronze(spark, small_dir))
+    want = {r.rule: r.failed_records for r in scoring.scorecard(flagged, T.trip_rules()).collect()}
+    assert {r.rule: r.failed_records for r in counts.collect()} == want
+    assert spark.read.parquet(f"{location}/silver").count() == T.silver(flagged).count()
