@@ -54,6 +54,7 @@ JOBS = {
     "layer_counts": Q.layer_counts,
     "reconcile_layers": Q.reconcile_layers,
     "reconcile_by_month": Q.reconcile_by_month,
+    "daily_quality": Q.daily_quality,
     "quality_history": Q.quality_history,
     "history_runs": Q.history_runs,
     "quality_trend": Q.quality_trend,

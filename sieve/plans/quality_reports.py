@@ -18,7 +18,7 @@ from sieve.operators.flagging import FAILED_RULES, IS_VALID, failing_rows
 from sieve.operators.metrics import add_duration, preview
 from sieve.operators.conform import SOURCE_FILE
 from sieve.plans import trips as T
-from sieve.plans.trip_reports import trip_layers
+from sieve.plans.trip_reports import trip_copies, trip_layers
 from sieve.session import prepare_session
 from sieve.sources import batches
 
@@ -219,6 +219,26 @@ def reconcile_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile.reconcile(layers.bronze, T.quarantine(layers.flagged), removed, layers.silver)
 
 
+def daily_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw rows, quarantined rows and trusted trips per pickup day.
+
+    Computed in one pass: bronze grouped once on the trip columns with a copy
+    count (validity depends on those columns only), then per day. NULL
+    pickups form one NULL day. Ordered by day, NULL first.
+    """
+    trips = trip_copies(trip_layers(spark, data_dir).bronze)
+    return (
+        trips.groupBy(F.to_date("pickup_ts").alias("pickup_day"))
+        .agg(
+            F.sum("copies").alias("n_raw"),
+            F.coalesce(F.sum(F.when(~F.col(IS_VALID), F.col("copies"))), F.lit(0)).cast("long").alias("n_quarantined"),
+            F.count_if(F.col(IS_VALID)).alias("n_trusted"),
+        )
+        .withColumn("quarantined_pct", scoring.percent("n_quarantined", "n_raw", 2))
+        .orderBy(F.asc_nulls_first("pickup_day"))
+    )
+
+
 def reconcile_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """The layer balance per pickup month (NULL pickups form one month)."""
     flagged = T.with_pickup_month(trip_layers(spark, data_dir).flagged)
@@ -480,6 +500,20 @@ FROM (
 )
 """
 
+DAILY_QUALITY_SQL = T.TRIP_LAYERS_SQL + """
+, days AS (
+  SELECT CAST(pickup_ts AS DATE) AS pickup_day, count(*) AS n_raw,
+    count(*) FILTER (WHERE NOT is_valid) AS n_quarantined
+  FROM flagged GROUP BY 1
+), trusted AS (
+  SELECT CAST(pickup_ts AS DATE) AS pickup_day, count(*) AS n_trusted FROM silver GROUP BY 1
+)
+SELECT d.pickup_day, d.n_raw, d.n_quarantined, coalesce(t.n_trusted, 0) AS n_trusted,
+  round(100.0 * CAST(d.n_quarantined AS DOUBLE) / d.n_raw, 2) AS quarantined_pct
+FROM days d LEFT JOIN trusted t ON d.pickup_day IS NOT DISTINCT FROM t.pickup_day
+ORDER BY 1 NULLS FIRST
+"""
+
 RECONCILE_BY_MONTH_SQL = T.TRIP_LAYERS_SQL + """
 , months AS (
   SELECT date_trunc('month', pickup_ts) AS pickup_month, count(*) AS n_ingested,

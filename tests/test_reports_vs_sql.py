@@ -46,6 +46,7 @@ CASES = [
     ("layer_counts", Q.layer_counts, Q.LAYER_COUNTS_SQL, None),
     ("reconcile_layers", Q.reconcile_layers, Q.RECONCILE_LAYERS_SQL, None),
     ("reconcile_by_month", Q.reconcile_by_month, Q.RECONCILE_BY_MONTH_SQL, ORDERED),
+    ("daily_quality", Q.daily_quality, Q.DAILY_QUALITY_SQL, ORDERED),
     ("history_runs", Q.history_runs, Q.HISTORY_RUNS_SQL, ORDERED),
     ("quality_history", Q.quality_history, Q.QUALITY_HISTORY_SQL, ORDERED),
     ("quality_trend", Q.quality_trend, Q.QUALITY_TREND_SQL, ORDERED),
@@ -89,7 +90,7 @@ ODD_CASES = [c for c in CASES if c[0] in {
     "compare_monthly_amount", "scorecard", "rule_failures_by_month", "rule_failures_by_vendor", "duplicate_groups",
     "cross_batch_duplicates", "late_rows_by_source", "quality_history", "quality_trend",
     "failure_reason_combinations", "lineitem_quality_gate", "orders_quality_gate", "reconcile_layers",
-    "reconcile_by_month", "history_runs", "zone_quality",
+    "reconcile_by_month", "history_runs", "zone_quality", "daily_quality",
 }]
 
 
