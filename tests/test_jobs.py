@@ -40,3 +40,11 @@ def test_stream_once_leaves_the_batch_results(spark, small_dir, tmp_path, capsys
     want = {r.rule: r.failed_records for r in scoring.scorecard(flagged, T.trip_rules()).collect()}
     assert {r.rule: r.failed_records for r in counts.collect()} == want
     assert spark.read.parquet(f"{location}/silver").count() == T.silver(flagged).count()
+
+
+def test_a_job_result_can_be_written_out(spark, small_dir, tmp_path):
+    out = str(tmp_path / "monthly_raw")
+    assert cli.main(["monthly_raw", small_dir, "--out", out]) == 0
+    written = spark.read.parquet(out)
+    assert written.columns == ["pickup_month", "avg_raw", "n_raw"]
+    assert written.count() == JOBS["monthly_raw"](spark, small_dir).count()
