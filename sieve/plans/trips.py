@@ -142,8 +142,8 @@ def bronze(
     paths = list(paths) if paths is not None else batch_paths(folder, BATCH_NAMING, months)
     ts = ingestion_ts or run_start()
     scans = scan_batches(spark, paths)
-    columns = [f.target for f in contract] + LINEAGE
-    return union_batches([conform_scan(s, contract, ts, files) for s, files in scans]).select(*columns)
+    # Every conformed scan already has the contract's columns, then the lineage.
+    return union_batches([conform_scan(s, contract, ts, files) for s, files in scans])
 
 
 # The trip contract widened with the pickup zone, for reports by zone.
