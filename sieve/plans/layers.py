@@ -7,6 +7,12 @@ previous version readable and a restart simply runs the steps again. Only
 the quality history is appended to: once per quality gate that completes its
 history write.
 
+Physical layout: bronze is partitioned by source file (one folder per
+batch, as the incremental and streaming loads write it), flagged rows by
+validity (quarantine and silver each read only their part), and gold by
+pickup month after a range repartition (month filters prune folders, time
+filters skip row groups). Silver and quarantine are plain tables.
+
 The row counts each step reports come from ``DataFrame.observe`` during the
 writes, not from extra passes over the data. Every observation sits in the
 final stage of its write job, never before a shuffle, so a map stage rerun
