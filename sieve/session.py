@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as _dt
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -27,9 +29,9 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Written tables, stream checkpoints and lineage cuts go here, so that every
-    executor and a restarted driver see the same files. The setting is read
-    from the session and never invented: a job without it fails loudly rather
-    than writing to a machine-local folder.
+    executor and a restarted driver see the same files. On a cluster a job
+    without the setting fails loudly rather than writing to a machine-local
+    folder; only a session that runs in one process makes a folder of its own.
     """
     conf = spark.sparkContext.getConf()
     path = conf.get("spark.checkpoint.dir", None) or spark.conf.get(
@@ -37,6 +39,9 @@ def shared_dir(spark: SparkSession) -> str:
     )
     if not path:
         path = spark.sparkContext.getCheckpointDir()
+    if not path and re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="sieve-"))
+        path = spark.sparkContext.getCheckpointDir()
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; name a shared folder for tables "
