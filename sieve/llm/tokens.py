@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -77,8 +78,12 @@ def vocabulary_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+@lru_cache(maxsize=2)
 def library_encoder(vocabulary: str) -> UnitEncoder:
-    """An encoder over the JSON text of a ``tokenizers`` file, without special tokens."""
+    """An encoder over the JSON text of a ``tokenizers`` file, without special tokens.
+
+    It is kept by the worker process, so that later tasks know its units.
+    """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
