@@ -20,7 +20,9 @@ from functools import lru_cache
 from pathlib import Path
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,7 +55,13 @@ class BytePairCodec:
 
     def __init__(self, vocabulary: bytes):
         self.ranks = read_ranks(vocabulary)
-        self.text = {rank: token for token, rank in self.ranks.items()}
+        texts = [b""] * (max(self.ranks.values()) + 1)
+        for token, rank in self.ranks.items():
+            texts[rank] = token
+        self.sizes = list(map(len, texts))
+        self.bytes = np.frombuffer(b"".join(texts), np.uint8)
+        self.lengths = np.array(self.sizes)
+        self.starts = np.cumsum(self.lengths) - self.lengths
         self.pattern = regex.compile(SPLIT)
         self.halves: dict[int, tuple[int, int]] = {}
         self.joined: dict[tuple[int, int], int] = {}
@@ -70,7 +78,7 @@ class BytePairCodec:
                 self.halves[rank], self.joined[pair] = pair, rank
             self.automaton.add_word(token.decode("latin-1"), (rank, len(token)))
         self.automaton.make_automaton()
-        self.shorter = {rank: self._longest_prefix(self.text[rank]) for rank in self.halves}
+        self.shorter = {rank: self._longest_prefix(texts[rank]) for rank in self.halves}
 
     def _longest_prefix(self, token: bytes) -> int | None:
         for end in range(len(token) - 1, 0, -1):
@@ -106,43 +114,64 @@ class BytePairCodec:
         """Token ids of one match of the split pattern."""
         if piece in self.ranks:
             return [self.ranks[piece]]
-        longest: list[int | None] = [None] * (len(piece) + 1)
-        reach = [0] * len(piece)
-        for end, (rank, length) in self.automaton.iter(piece.decode("latin-1")):
-            if length > reach[end - length + 1]:
-                reach[end - length + 1], longest[end - length + 1] = length, rank
-        text, shorter = self.text, self.shorter
-        open_ends = bytearray(b"\1") * (len(piece) + 1)
+        text = piece.decode("latin-1")
+        # Mostly the longest matches, one after the other, may all touch.
+        tokens = [rank for _, (rank, _) in self.automaton.iter_long(text)]
+        if all(map(self.may_touch, tokens, tokens[1:])):
+            return tokens
+        return self._walk(text)
+
+    def _walk(self, text: str) -> list[int]:
+        """Longest matches with steps back, where the plain row of them fails."""
+        longest: list[int | None] = [None] * (len(text) + 1)
+        for end, (rank, length) in self.automaton.iter(text):
+            start = end - length + 1
+            if longest[start] is None or length > self.sizes[longest[start]]:
+                longest[start] = rank
+        sizes, shorter = self.sizes, self.shorter
+        open_ends = bytearray(b"\1") * (len(text) + 1)
         tokens: list[int] = []
         position, token = 0, longest[0]
-        while position < len(piece):
+        while position < len(text):
             while token is not None:
-                end = position + len(text[token])
+                end = position + sizes[token]
                 if open_ends[end] and (not tokens or self.may_touch(tokens[-1], token)):
                     break
                 token = shorter[token]
             if token is None:  # nothing fits here: give up this position
                 open_ends[position] = 0
                 token = tokens.pop()
-                position -= len(text[token])
+                position -= sizes[token]
             else:
                 tokens.append(token)
                 position, token = end, longest[end]
         return tokens
 
     def encode(self, text: str) -> list[int]:
+        if text[:1] == " " and text[1:].isalpha():  # one match of the split pattern
+            return self.encode_piece(text.encode())
         data = (piece.encode("utf-8", "surrogatepass") for piece in self.pattern.findall(text))
         return [token for piece in data for token in self.encode_piece(piece)]
 
-    def decode(self, ids: list[int]) -> bytes:
-        return b"".join(map(self.text.__getitem__, ids))
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        """The bytes of each list of token ids; NULL for NULL."""
+        tokens = ids.flatten().to_numpy()
+        lengths = self.lengths[tokens]
+        ends = np.concatenate([[0], np.cumsum(lengths)])
+        # Each output byte lies as far into its token as into the token's text.
+        source = np.repeat(self.starts[tokens] - ends[:-1], lengths) + np.arange(ends[-1])
+        rows = pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False)
+        offsets = ends[np.concatenate([[0], np.cumsum(rows)])].astype(np.int64)
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(self.bytes[source])]
+        decoded = pa.Array.from_buffers(pa.large_binary(), len(ids), buffers).cast(pa.binary())
+        return pc.if_else(ids.is_valid(), decoded, pa.scalar(None, pa.binary()))
 
 
 @lru_cache(maxsize=2)
 def load_codec(vocabulary: bytes) -> tuple[BytePairCodec, UnitEncoder]:
     """A codec and its memory of encoded words, kept by the worker process."""
     codec = BytePairCodec(vocabulary)
-    return codec, UnitEncoder(lambda units: map(codec.encode, units))
+    return codec, UnitEncoder(codec.encode)
 
 
 def encode_texts(
@@ -152,7 +181,7 @@ def encode_texts(
     vocabulary = Path(vocabulary_path).read_bytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = load_codec(vocabulary)[1]
+        encode = load_codec(vocabulary)[1].encode
         for batch in batches:
             for part, texts in text_blocks(batch, 1):
                 yield pa.RecordBatch.from_arrays(
@@ -174,10 +203,9 @@ def decode_ids(tokens: DataFrame, vocabulary_path: str, ids_col: str = "ids") ->
         for batch in batches:
             for start in range(0, len(batch), 256):
                 part = batch.slice(start, 256)
-                ids = part.column(part.schema.get_field_index(ids_col))
-                decoded = [decode(row.values.to_pylist()) if row.is_valid else None for row in ids]
+                decoded = decode(part.column(part.schema.get_field_index(ids_col)))
                 yield pa.RecordBatch.from_arrays(
-                    [*part.columns, pa.array(decoded, pa.binary())], names=[*part.schema.names, "decoded"]
+                    [*part.columns, decoded], names=[*part.schema.names, "decoded"]
                 )
 
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in tokens.schema)

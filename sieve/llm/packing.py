@@ -54,7 +54,7 @@ def token_pieces(
     vocabulary = Path(tokenizer_file).read_text(encoding="utf-8")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = library_encoder(vocabulary)
+        encode = library_encoder(vocabulary).encode
         end = end_id.to_bytes(4, "little")
         for batch in batches:
             for part, texts in text_blocks(batch, 1):

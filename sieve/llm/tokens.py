@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Callable, Iterable, Iterator
+from array import array
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -35,42 +36,26 @@ def split_units(text: str) -> list[str]:
     return UNIT.findall(text)
 
 
-class UnitEncoder:
+class UnitEncoder(dict):
     """Encodes texts to little-endian 32-bit token ids.
 
-    ``encode_units`` turns a list of units into a list of id sequences. At most
-    ``CACHED_UNITS`` encoded units are remembered; the memory is emptied when
-    it is full.
+    ``encode_unit`` gives the ids of one unit. At most ``CACHED_UNITS`` encoded
+    units are remembered; the memory is emptied when it is full.
     """
 
-    def __init__(self, encode_units: Callable[[list[str]], Iterable[list[int]]]):
-        self.encode_units = encode_units
-        self.known: dict[str, bytes] = {}
-
-    def __call__(self, texts: list[str]) -> list[bytes]:
-        if len(self.known) > CACHED_UNITS:
-            self.known.clear()
-        known, rare = self.known, {}
-        split = [split_units(text) for text in texts]
-        encoded = [list(map(known.get, units)) for units in split]
-        missing = {
-            unit
-            for units, ids in zip(split, encoded)
-            if None in ids
-            for unit, found in zip(units, ids)
-            if found is None
-        }
-        if missing:
-            ordered = list(missing)
-            for unit, ids in zip(ordered, self.encode_units(ordered)):
-                kept = known if len(unit) <= LONGEST_CACHED else rare
-                kept[unit] = np.array(ids, dtype="<u4").tobytes()
-        out = []
-        for units, ids in zip(split, encoded):
-            if None in ids:
-                ids = [known[u] if u in known else rare[u] for u in units]
-            out.append(b"".join(ids))
-        return out
+    def __init__(self, encode_unit: Callable[[str], list[int]]):
+        self.encode_unit = encode_unit
+
+    def __missing__(self, unit: str) -> bytes:
+        ids = array("I", self.encode_unit(unit)).tobytes()
+        if len(unit) <= LONGEST_CACHED:
+            self[unit] = ids
+        return ids
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        if len(self) > CACHED_UNITS:
+            self.clear()
+        return [b"".join(map(self.__getitem__, split_units(text))) for text in texts]
 
 
 def vocabulary_file(name: str) -> str:
@@ -90,10 +75,7 @@ def library_encoder(vocabulary: str) -> UnitEncoder:
     tokenizer = Tokenizer.from_str(vocabulary)
     tokenizer.encode_special_tokens = True
 
-    def encode(units: list[str]) -> list[list[int]]:
-        return [e.ids for e in tokenizer.encode_batch_fast(units, add_special_tokens=False)]
-
-    return UnitEncoder(encode)
+    return UnitEncoder(lambda unit: tokenizer.encode(unit, add_special_tokens=False).ids)
 
 
 def text_blocks(batch: pa.RecordBatch, text_index: int) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
