@@ -34,6 +34,7 @@ HALF_TO_WHOLE = 2.11
 # The squared distance that one in a million normal vectors of four features exceeds.
 FARTHEST = 33.4
 CONCENTRATION_STEPS = 3
+MOST_BROADCAST_GROUPS = 50_000
 
 
 def bound(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -151,6 +152,12 @@ def _spread(rows: DataFrame, factor: float) -> DataFrame:
     )
 
 
+def _store_estimates(estimates: DataFrame, label: str) -> DataFrame:
+    """Store one row per group; broadcast it in joins while there are few groups."""
+    stored = store(estimates, label)
+    return F.broadcast(stored) if stored.count() <= MOST_BROADCAST_GROUPS else stored
+
+
 def _add_distance(rows: DataFrame, spread: DataFrame) -> DataFrame:
     """Add ``distance``, the squared Mahalanobis distance from the group's centre."""
     steps = []
@@ -166,7 +173,7 @@ def _add_distance(rows: DataFrame, spread: DataFrame) -> DataFrame:
 def _nearest_half(rows: DataFrame) -> DataFrame:
     """Of each group, the documents no farther than its median distance."""
     middle = rows.groupBy("group_").agg(F.percentile_approx("distance", 0.5, 1_000).alias("middle"))
-    return rows.join(store(middle, "middles"), "group_").filter("distance <= middle")
+    return rows.join(_store_estimates(middle, "middles"), "group_").filter("distance <= middle")
 
 
 def robust_spread(rows: DataFrame) -> DataFrame:
@@ -184,11 +191,11 @@ def robust_spread(rows: DataFrame) -> DataFrame:
     from_median = sum(
         (((F.col(n) - F.col(f"mean_{n}")) / floor) ** 2 for n, floor in FEATURES.items()), F.lit(0.0)
     )
-    measured = rows.join(store(medians, "medians"), "group_").select(
+    measured = rows.join(_store_estimates(medians, "medians"), "group_").select(
         *rows.columns, from_median.alias("distance")
     )
     for _ in range(CONCENTRATION_STEPS):
-        spread = store(_spread(_nearest_half(measured), HALF_TO_WHOLE), "spread")
+        spread = _store_estimates(_spread(_nearest_half(measured), HALF_TO_WHOLE), "spread")
         measured = _add_distance(rows, spread)
     return spread
 

@@ -27,7 +27,7 @@ from sieve.llm.outliers import bound
 
 TABLE_CELLS = 8
 CELLS = [1 << cell for cell in range(3 * TABLE_CELLS)]
-LONGEST_PARAGRAPH = 24
+LONGEST_PARAGRAPH = 32
 IDS_PER_BLOCK = 256
 
 
@@ -180,28 +180,28 @@ def add_next(docs: DataFrame, id_col: str, columns: list[str]) -> DataFrame:
 
     The smallest id is followed by the largest. Documents are dealt out by
     blocks of ids, so no task sees more than a block of them in a row; the last
-    document of a block finds its successor through the list of largest ids.
+    document of a block is followed by the first of the next one.
     A row without an id has no successor.
     """
-    block = F.floor(F.col(id_col) / IDS_PER_BLOCK)
-    tops = docs.filter(F.col(id_col).isNotNull()).groupBy(block.alias("block_")).agg(F.max(id_col).alias("top_"))
-    # One row per block: only these are put in one order.
-    order = Window.orderBy(F.desc("block_"))
-    below = tops.withColumn(
-        "next_id_",
-        F.coalesce(
-            F.lead("top_").over(order),
-            F.first("top_").over(order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
-        ),
+    dealt = docs.withColumn("block_", F.floor(F.col(id_col) / IDS_PER_BLOCK))
+    inside = Window.partitionBy("block_").orderBy(F.desc(id_col))
+    heads = (
+        dealt.withColumn("place_", F.row_number().over(inside))
+        .filter("place_ = 1 and block_ is not null")
+        .select(F.col("block_").alias("next_block_"), F.struct(*columns).alias("head_"))
     )
-    heads = docs.select(F.col(id_col).alias("next_id_"), F.struct(*columns).alias("head_")).join(
-        below.select("next_id_", "block_"), "next_id_"
+    # One number per block: only these are put in one order.
+    order = Window.orderBy(F.desc("block_"))
+    everything = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    following = (
+        dealt.select("block_")
+        .filter("block_ is not null")
+        .distinct()
+        .withColumn("next_block_", F.coalesce(F.lead("block_").over(order), F.first("block_").over(everything)))
     )
-    inside = Window.partitionBy("block_").orderBy(F.desc(id_col))
     return (
-        docs.withColumn("block_", block)
-        .withColumn("next", F.lead(F.struct(*columns)).over(inside))
-        .join(heads.select("block_", "head_"), "block_", "left")
+        dealt.withColumn("next", F.lead(F.struct(*columns)).over(inside))
+        .join(following.join(heads, "next_block_").select("block_", "head_"), "block_", "left")
         .withColumn("next", F.coalesce("next", "head_"))
         .drop("block_", "head_")
     )
