@@ -36,6 +36,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     parser.add_argument("--namespace", help="refresh: namespace of the stored tables")
     parser.add_argument("--location", help="refresh, stream: shared folder holding the tables and state")
+    parser.add_argument("--months", nargs="+", help="refresh: batch months as YYYY-MM (default: all landed)")
+    parser.add_argument("--max-total", type=float, default=1000.0, help="refresh: largest valid total amount")
     parser.add_argument("--once", action="store_true", help="stream: process what has landed, then stop")
     args = parser.parse_args(argv)
 
@@ -54,7 +56,7 @@ def main(argv: list[str] | None = None) -> int:
 
         spark = SparkSession.builder.appName("sieve refresh").config("spark.ui.enabled", "false").getOrCreate()
         lake = TripLake(spark, args.namespace, args.location, read_history(spark, args.folder))
-        lake.refresh(args.folder)
+        lake.refresh(args.folder, args.months, max_total=args.max_total)
         lake.layer_counts().show(truncate=False)
         return 0
     if args.job == "stream":

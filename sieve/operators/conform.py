@@ -50,8 +50,11 @@ def _conformed_columns(df: DataFrame, contract: Sequence[Field], try_cast: bool)
 
 
 def file_name_column() -> Column:
-    """Base name of each row's source file, from the scan's metadata."""
-    return F.col("_metadata.file_name")
+    """Name of each row's batch, from the scan's metadata.
+
+    A batch is a Parquet file, or a folder of part files with such a name.
+    """
+    return F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+\.parquet)(/[^/]+)?$", 1)
 
 
 def add_lineage(
@@ -71,19 +74,16 @@ def conform_scan(
     scan: DataFrame,
     contract: Sequence[Field],
     ingestion_ts: _dt.datetime | Column,
-    files: Sequence[str] = (),
     try_cast: bool = False,
 ) -> DataFrame:
     """Conform one file scan and add lineage in a single projection.
 
-    For a scan of one file the source is a literal; for a scan over many
-    files with one physical schema it comes from ``_metadata.file_name``, so
-    no per-file branch is needed.
+    The source is the name of the batch that each row's file belongs to, so
+    one scan serves all batches with the same physical schema.
     """
     cols = _conformed_columns(scan, contract, try_cast)
     ts = ingestion_ts if isinstance(ingestion_ts, Column) else timestamp_literal(ingestion_ts)
-    source = F.lit(files[0].rstrip("/").rsplit("/", 1)[-1]) if len(files) == 1 else file_name_column()
-    return scan.select(*cols, source.alias(SOURCE_FILE), ts.alias(INGESTION_TS))
+    return scan.select(*cols, file_name_column().alias(SOURCE_FILE), ts.alias(INGESTION_TS))
 
 
 def union_batches(dfs: Sequence[DataFrame]) -> DataFrame:

@@ -22,6 +22,7 @@ after an executor loss cannot count rows twice.
 from __future__ import annotations
 
 import datetime as _dt
+import re
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass, field
@@ -30,7 +31,8 @@ from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as TT
 
-from sieve.operators import reconcile, scoring
+from sieve.functions.rules import Rule
+from sieve.operators import dedup, reconcile, scoring
 from sieve.operators.conform import SOURCE_FILE
 from sieve.operators.flagging import IS_VALID
 from sieve.operators.history import HISTORY_COLUMNS, stamp_run
@@ -40,7 +42,7 @@ from sieve.plans import trips as T
 from sieve.plans.quality_reports import read_history
 from sieve.session import new_workspace, run_start, prepare_session
 from sieve.sources import incremental
-from sieve.sources.tables import TableStore, row_count_by
+from sieve.sources.tables import TableStore, list_dir, row_count_by
 
 GOLD_VIEW = "trips_gold_view"
 
@@ -118,7 +120,9 @@ class TripLake:
         if not self.store.exists("history") and self.history_seed is not None:
             self.store.overwrite(self.history_seed.select(*HISTORY_COLUMNS), "history")
 
-    def quality_gate(self, run_ts: _dt.datetime | None = None) -> DataFrame:
+    def quality_gate(
+        self, run_ts: _dt.datetime | None = None, rules: Sequence[Rule] | None = None
+    ) -> DataFrame:
         """Flag, score, quarantine and deduplicate bronze; return silver.
 
         Steps, in order: store the flagged rows, counting failures per rule
@@ -126,7 +130,7 @@ class TripLake:
         to the history; replace quarantine; replace silver.
         """
         report = GateReport(run_ts or run_start())
-        rules = T.trip_rules()
+        rules = rules or T.trip_rules()
         counts = Observation("rule_counts")
         bronze = self.store.read("bronze").select(*T.BRONZE_COLUMNS)
         observed = T.flagged(bronze, rules).observe(
@@ -204,20 +208,43 @@ class TripLake:
 
     # whole runs ------------------------------------------------------------
 
-    def refresh(self, data_dir: str) -> None:
-        """One full run: ingest, gate, publish, and both comparisons."""
-        self.ingest_bronze(data_dir)
-        self.quality_gate()
+    def refresh(self, data_dir: str, months: Sequence[str] | None = None, **limits: object) -> None:
+        """One full run: ingest, gate, publish, and both comparisons.
+
+        ``months`` (``YYYY-MM``) defaults to every landed batch, and the period
+        rule follows them. ``limits`` are those of ``trip_rules``, such as
+        ``max_total``.
+        """
+        months = months or landed_months(self.spark, data_dir)
+        self.ingest_bronze(data_dir, months)
+        self.quality_gate(rules=T.rules_for(months, **limits))
         self.publish_gold()
         self.compare_monthly_amount().collect()
         self.compare_hourly_passengers().collect()
 
+    def reconcile(self) -> DataFrame:
+        """Check the stored layers: ingested - quarantined - duplicates = clean.
+
+        Duplicates are counted among the valid flagged rows, not derived from
+        silver, so rows missing from any layer break the balance.
+        """
+        removed = dedup.duplicate_report(T.valid(self.store.read("flagged")), T.DEDUP_KEYS)
+        return reconcile.reconcile(
+            self.store.read("bronze"), self.store.read("quarantine"), removed, self.store.read("silver")
+        )
+
     def layer_counts(self) -> DataFrame:
         """Rows of each stored layer and of the history."""
         names = ["bronze", "quarantine", "silver", "gold", "history"]
         return reconcile.layer_counts([(n, self.store.read(n)) for n in names])
 
 
+def landed_months(spark: SparkSession, data_dir: str) -> list[str]:
+    """The ``YYYY-MM`` months whose batches have landed, files and folders alike."""
+    names = (re.match(T.BATCH_NAMING.regex, name) for name, _ in list_dir(spark, data_dir))
+    return sorted(f"{m[1]}-{m[2]}" for m in names if m)
+
+
 # Incremental bronze ------------------------------------------------------------
 
 BRONZE_SCHEMA = TT.StructType(
@@ -285,9 +312,7 @@ def append_scorecard_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold rows read back through the replaceable view."""
-    lake = _gated(spark, data_dir)
-    lake.publish_gold()
-    return lake.publish_gold()
+    return _gated(spark, data_dir).publish_gold()
 
 
 def gold_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -300,8 +325,8 @@ def gold_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def full_refresh_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two complete runs in one namespace; the layers and history after them."""
     lake = TripLake.fresh(spark, "trips", read_history(spark, data_dir))
-    lake.refresh(data_dir)
-    lake.refresh(data_dir)
+    lake.refresh(data_dir, T.MONTHS)
+    lake.refresh(data_dir, T.MONTHS)
     return lake.layer_counts()
 
 

@@ -117,6 +117,13 @@ def trip_rules(
     ]
 
 
+def rules_for(months: Sequence[str], **limits: object) -> list[Rule]:
+    """The trip rules with a period that spans these ``YYYY-MM`` batch months."""
+    year, month = map(int, max(months).split("-"))
+    end = f"{year + month // 12}-{month % 12 + 1:02d}-01 00:00:00"
+    return trip_rules(f"{min(months)}-01 00:00:00", end, **limits)
+
+
 def rule_by_name(name: str, rules: Sequence[Rule] | None = None) -> Rule:
     for r in rules or trip_rules():
         if r.name == name:
@@ -143,7 +150,7 @@ def bronze(
     ts = ingestion_ts or run_start()
     scans = scan_batches(spark, paths)
     # Every conformed scan already has the contract's columns, then the lineage.
-    return union_batches([conform_scan(s, contract, ts, files) for s, files in scans])
+    return union_batches([conform_scan(s, contract, ts) for s, _ in scans])
 
 
 # The trip contract widened with the pickup zone, for reports by zone.

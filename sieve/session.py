@@ -23,6 +23,8 @@ def prepare_session(spark: SparkSession) -> None:
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
+    # Partitioned writes keep a file open per partition instead of sorting all rows.
+    spark.conf.set("spark.sql.maxConcurrentOutputFileWriters", "16")
 
 
 def shared_dir(spark: SparkSession) -> str:

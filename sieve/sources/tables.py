@@ -23,6 +23,7 @@ process, so ``read`` re-registers a table found on storage.
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Sequence
 
@@ -51,6 +52,23 @@ def make_dirs(spark: SparkSession, path: str) -> None:
     fs.mkdirs(hpath)
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new file."""
+    fs, hpath = _fs(spark, path)
+    out = fs.create(hpath, False)
+    try:
+        out.write(bytearray(text, "utf-8"))
+    finally:
+        out.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """The text of a small file, or None if it is absent."""
+    if not path_exists(spark, path):
+        return None
+    return spark.read.text(path, wholetext=True).first()[0]
+
+
 def list_dir(spark: SparkSession, path: str) -> list[tuple[str, bool]]:
     """(name, is_directory) of the entries of ``path``; empty if it is absent."""
     fs, hpath = _fs(spark, path)
@@ -70,6 +88,7 @@ class TableStore:
         self.file_format = file_format
         # Versions this store wrote, with their schemas, to skip schema inference.
         self._written: dict[str, tuple[str, T.StructType]] = {}
+        self._own_versions: dict[str, list[str]] = {}
 
     # namespace and catalog -------------------------------------------------
 
@@ -133,6 +152,11 @@ class TableStore:
     def exists(self, name: str) -> bool:
         return self.current_version(name) is not None
 
+    def _schema_path(self, version: str) -> str:
+        """Where a version's schema is kept, beside its folder."""
+        table, name = version.rsplit("/", 1)
+        return f"{table}/schema_{name}.json"
+
     # reads and writes --------------------------------------------------------
 
     def read(self, name: str) -> DataFrame:
@@ -146,11 +170,33 @@ class TableStore:
         known = self._written.get(name)
         if known is not None and known[0] == version:
             return self.spark.read.schema(known[1]).format(self.file_format).load(version)
-        df = self.spark.read.format(self.file_format).load(version)
+        reader = self.spark.read.format(self.file_format)
+        stored = read_text(self.spark, self._schema_path(version))
+        if stored is not None:
+            # Exactly as written: partition columns keep their types, and a
+            # table without rows keeps its columns.
+            reader = reader.schema(T.StructType.fromJson(json.loads(stored)))
+        df = reader.load(version)
         self._register(name, version, df.schema)
         self._written[name] = (version, df.schema)
         return df
 
+    def remove_old_versions(self, name: str, keep: int = 1) -> list[str]:
+        """Delete all but the newest ``keep`` complete versions that this store wrote.
+
+        Only versions written through this object go; whatever earlier runs or
+        other writers left stays. Returns the removed paths. Do not call it
+        while others still read old versions.
+        """
+        own = [v for v in self._own_versions.get(name, []) if path_exists(self.spark, v)]
+        removed = own[: max(0, len(own) - max(1, keep))]
+        for version in removed:
+            for path in (version, self._schema_path(version)):
+                fs, hpath = _fs(self.spark, path)
+                fs.delete(hpath, True)
+        self._own_versions[name] = own[len(removed) :]
+        return removed
+
     def overwrite(
         self, df: DataFrame, name: str, partition_by: Sequence[str] = ()
     ) -> DataFrame:
@@ -159,12 +205,14 @@ class TableStore:
         writer = df.write.format(self.file_format).mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.save(version)
         # Partition columns are stored in folder names and read back last.
         parts = set(partition_by)
         schema = T.StructType(
             [f for f in df.schema.fields if f.name not in parts] + [f for f in df.schema.fields if f.name in parts]
         )
+        write_text(self.spark, self._schema_path(version), schema.json())
+        writer.save(version)
+        self._own_versions.setdefault(name, []).append(version)
         self._register(name, version, schema)
         self._written[name] = (version, schema)
         return self.spark.read.schema(schema).format(self.file_format).load(version).select(*df.columns)

@@ -32,6 +32,9 @@ from sieve.sources.tables import make_dirs
 
 
 # The fixed schema of Spark's binaryFile source.
+# A file counts as new whatever its modification time: batches land in any order,
+# and Spark would skip those much older than the newest one.
+ANY_AGE = "36500d"
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
 
@@ -50,6 +53,7 @@ class BronzeStream:
             .schema(BINARY_FILE_SCHEMA)
             .option("pathGlobFilter", T.BATCH_NAMING.glob)
             .option("maxFilesPerTrigger", self.max_files)
+            .option("maxFileAge", ANY_AGE)
             .load(self.landing_dir)
             .select("path")
         )
@@ -97,6 +101,7 @@ class BronzeStream:
         return (
             spark.readStream.schema(BRONZE_SCHEMA)
             .option("maxFilesPerTrigger", max_files)
+            .option("maxFileAge", ANY_AGE)
             .parquet(self.bronze_path)
             .select(*T.BRONZE_COLUMNS)
         )
