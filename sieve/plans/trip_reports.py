@@ -227,7 +227,11 @@ def hourly_raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_trusted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trusted average passengers per pickup hour in May, on gold."""
-    return hourly_trusted_of(trip_layers(spark, data_dir).gold)
+    # The month is cut out before the gate, so only its row groups are read.
+    month = filter_period(
+        trip_layers(spark, data_dir).bronze, "pickup_ts", T.ANALYSIS_MONTH_START, T.ANALYSIS_MONTH_END
+    )
+    return hourly_trusted_of(T.gold(T.silver(T.flagged(month))))
 
 
 def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
