@@ -22,6 +22,8 @@ import pyarrow.compute as pc
 UNIT = re.compile(r"\s?\S+|\s+(?=\s\S)|\s+")
 # Characters that some libraries count as white space and others do not.
 UNCERTAIN_SPACE = re.compile(r"[\x1c-\x1f\x85\u180e\u200b\ufeff]")
+# ASCII punctuation after a letter starts a new part in every split pattern here.
+WORD_AND_MARKS = re.compile(r"(.*[A-Za-zÀ-ÖØ-öø-ÿ])([!-/:-@\[-`{-~]+)", re.DOTALL)
 TEXT_BLOCK = 1_000_000
 CACHED_UNITS = 600_000
 LONGEST_CACHED = 64
@@ -39,7 +41,8 @@ def split_units(text: str) -> list[str]:
 class UnitEncoder(dict):
     """Encodes texts to little-endian 32-bit token ids.
 
-    ``encode_unit`` gives the ids of one unit. At most ``CACHED_UNITS`` encoded
+    ``encode_unit`` gives the ids of one unit; a word and the punctuation after
+    it are encoded apart, since the same words come with many marks. At most ``CACHED_UNITS`` encoded
     units are remembered; the memory is emptied when it is full.
     """
 
@@ -47,7 +50,10 @@ class UnitEncoder(dict):
         self.encode_unit = encode_unit
 
     def __missing__(self, unit: str) -> bytes:
-        ids = array("I", self.encode_unit(unit)).tobytes()
+        if parts := WORD_AND_MARKS.fullmatch(unit):
+            ids = self[parts[1]] + self[parts[2]]
+        else:
+            ids = array("I", self.encode_unit(unit)).tobytes()
         if len(unit) <= LONGEST_CACHED:
             self[unit] = ids
         return ids
@@ -74,8 +80,26 @@ def library_encoder(vocabulary: str) -> UnitEncoder:
 
     tokenizer = Tokenizer.from_str(vocabulary)
     tokenizer.encode_special_tokens = True
-
-    return UnitEncoder(lambda unit: tokenizer.encode(unit, add_special_tokens=False).ids)
+    model = tokenizer.model
+
+    def prepared(text: str) -> str:
+        """What the merges are applied to: the text in the tokenizer's own spelling."""
+        if tokenizer.normalizer:
+            text = tokenizer.normalizer.normalize_str(text)
+        return "".join(part for part, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text))
+
+    space = prepared(" x").removesuffix("x")
+    lower_case = prepared("X") == "x"
+
+    def encode_unit(unit: str) -> list[int]:
+        word = unit.removeprefix(" ")
+        if not (word.isascii() and word.isalpha()):
+            return tokenizer.encode(unit, add_special_tokens=False).ids
+        # Plain letters are a single part, whose spelling is known without a search.
+        start = space if len(word) < len(unit) else ""
+        return [token.id for token in model.tokenize(start + (word.lower() if lower_case else word))]
+
+    return UnitEncoder(encode_unit)
 
 
 def text_blocks(batch: pa.RecordBatch, text_index: int) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
