@@ -27,7 +27,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sieve.llm.documents import read_documents, store, whole_text
@@ -154,13 +154,14 @@ def link_fingerprints(
     if not 0 < max_bits < BYTES or max_bits % 2:
         raise ValueError("max_bits must be 2, 4 or 6")
     minimum = BYTES - max_bits
-    posting = Window.partitionBy("mask", "shared")
-    lists = store(
-        _postings(prints, minimum)
-        .withColumn("entries", F.count(F.lit(1)).over(posting))
-        .filter("entries > 1"),
-        "postings",
+    postings = _postings(prints, minimum)
+    # Lists are counted before they are gathered, so a long one never fills a task.
+    # Stored, the lists with company have a known size and are broadcast if they are few.
+    lengths = store(
+        postings.groupBy("mask", "shared").agg(F.count(F.lit(1)).alias("entries")).filter("entries > 1"),
+        "posting_lengths",
     )
+    lists = store(postings.join(lengths, ["mask", "shared"]), "postings")
     short = lists.filter(F.col("entries") <= long_posting)
     pairs = (
         short.select("mask", "shared", F.col("fingerprint").alias("a"))
@@ -230,7 +231,7 @@ def near_duplicate_groups(
     ids of the component are NULL. An empty table gives an empty result.
     """
     prints = store(add_fingerprint(docs, id_col, text_col, shingle_words), "fingerprints")
-    classes = prints.groupBy("fingerprint").agg(F.min(id_col).alias("class_id"))
+    classes = store(prints.groupBy("fingerprint").agg(F.min(id_col).alias("class_id")), "classes")
     roots = connected_components(link_fingerprints(classes.select("fingerprint"), max_bits))
     rooted = classes.join(
         roots.select(F.col("node").alias("fingerprint"), "root"), "fingerprint", "left"

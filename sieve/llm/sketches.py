@@ -29,6 +29,7 @@ TABLE_CELLS = 8
 CELLS = [1 << cell for cell in range(3 * TABLE_CELLS)]
 LONGEST_PARAGRAPH = 32
 IDS_PER_BLOCK = 256
+BLOCKS_PER_RANGE = 65_536
 
 
 def paragraph_digests(text: Column) -> Column:
@@ -175,6 +176,32 @@ def fingerprint(digests: Column) -> Column:
     return F.lower(F.concat_ws(".", F.hex(F.size(digests)), cells))
 
 
+def _next_block(blocks: DataFrame) -> DataFrame:
+    """``block_`` and ``next_block_``, the next smaller one, for distinct block numbers.
+
+    The smallest is followed by the largest. Blocks are ordered within wide
+    ranges; only the largest block of each range takes part in the one order of
+    all ranges.
+    """
+    ranged = blocks.withColumn("range_", F.floor(F.col("block_") / BLOCKS_PER_RANGE))
+    inside = Window.partitionBy("range_").orderBy(F.desc("block_"))
+    order = Window.orderBy(F.desc("range_"))
+    everything = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    following = (
+        ranged.groupBy("range_")
+        .agg(F.max("block_").alias("largest"))
+        .select(
+            "range_",
+            F.coalesce(F.lead("largest").over(order), F.first("largest").over(everything)).alias("after_"),
+        )
+    )
+    return (
+        ranged.withColumn("next_block_", F.lead("block_").over(inside))
+        .join(following, "range_")
+        .select("block_", F.coalesce("next_block_", "after_").alias("next_block_"))
+    )
+
+
 def add_next(docs: DataFrame, id_col: str, columns: list[str]) -> DataFrame:
     """Add ``next``, a struct of ``columns`` of the document with the next smaller id.
 
@@ -190,15 +217,7 @@ def add_next(docs: DataFrame, id_col: str, columns: list[str]) -> DataFrame:
         .filter("place_ = 1 and block_ is not null")
         .select(F.col("block_").alias("next_block_"), F.struct(*columns).alias("head_"))
     )
-    # One number per block: only these are put in one order.
-    order = Window.orderBy(F.desc("block_"))
-    everything = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    following = (
-        dealt.select("block_")
-        .filter("block_ is not null")
-        .distinct()
-        .withColumn("next_block_", F.coalesce(F.lead("block_").over(order), F.first("block_").over(everything)))
-    )
+    following = _next_block(dealt.select("block_").filter("block_ is not null").distinct())
     return (
         dealt.withColumn("next", F.lead(F.struct(*columns)).over(inside))
         .join(following.join(heads, "next_block_").select("block_", "head_"), "block_", "left")
