@@ -34,3 +34,9 @@ def store(df: DataFrame, label: str) -> DataFrame:
     path = f"{new_workspace(df.sparkSession, label)}/{label}"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def store_for_join(df: DataFrame, label: str, most_broadcast: int) -> DataFrame:
+    """Store a small result and broadcast it in joins if it has few enough rows."""
+    stored = store(df, label)
+    return F.broadcast(stored) if stored.count() <= most_broadcast else stored

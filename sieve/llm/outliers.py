@@ -19,7 +19,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sieve.llm.documents import read_documents, store, whole_text
+from sieve.llm.documents import read_documents, store, store_for_join, whole_text
 
 SPACES = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
@@ -152,12 +152,6 @@ def _spread(rows: DataFrame, factor: float) -> DataFrame:
     )
 
 
-def _store_estimates(estimates: DataFrame, label: str) -> DataFrame:
-    """Store one row per group; broadcast it in joins while there are few groups."""
-    stored = store(estimates, label)
-    return F.broadcast(stored) if stored.count() <= MOST_BROADCAST_GROUPS else stored
-
-
 def _add_distance(rows: DataFrame, spread: DataFrame) -> DataFrame:
     """Add ``distance``, the squared Mahalanobis distance from the group's centre."""
     steps = []
@@ -173,7 +167,8 @@ def _add_distance(rows: DataFrame, spread: DataFrame) -> DataFrame:
 def _nearest_half(rows: DataFrame) -> DataFrame:
     """Of each group, the documents no farther than its median distance."""
     middle = rows.groupBy("group_").agg(F.percentile_approx("distance", 0.5, 1_000).alias("middle"))
-    return rows.join(_store_estimates(middle, "middles"), "group_").filter("distance <= middle")
+    middle = store_for_join(middle, "middles", MOST_BROADCAST_GROUPS)
+    return rows.join(middle, "group_").filter("distance <= middle")
 
 
 def robust_spread(rows: DataFrame) -> DataFrame:
@@ -191,11 +186,11 @@ def robust_spread(rows: DataFrame) -> DataFrame:
     from_median = sum(
         (((F.col(n) - F.col(f"mean_{n}")) / floor) ** 2 for n, floor in FEATURES.items()), F.lit(0.0)
     )
-    measured = rows.join(_store_estimates(medians, "medians"), "group_").select(
+    measured = rows.join(store_for_join(medians, "medians", MOST_BROADCAST_GROUPS), "group_").select(
         *rows.columns, from_median.alias("distance")
     )
     for _ in range(CONCENTRATION_STEPS):
-        spread = _store_estimates(_spread(_nearest_half(measured), HALF_TO_WHOLE), "spread")
+        spread = store_for_join(_spread(_nearest_half(measured), HALF_TO_WHOLE), "spread", MOST_BROADCAST_GROUPS)
         measured = _add_distance(rows, spread)
     return spread
 

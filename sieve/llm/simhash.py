@@ -30,11 +30,13 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sieve.llm.documents import read_documents, store, whole_text
+from sieve.llm.documents import read_documents, store, store_for_join, whole_text
 
 BYTES = 8
 HASH_SEED = 42
 BLOCK = 32_768
+# Of lists with two or more entries; three numbers each.
+MOST_BROADCAST_LISTS = 500_000
 
 
 def fingerprint_of(text: str, shingle_words: int) -> int:
@@ -156,10 +158,10 @@ def link_fingerprints(
     minimum = BYTES - max_bits
     postings = _postings(prints, minimum)
     # Lists are counted before they are gathered, so a long one never fills a task.
-    # Stored, the lists with company have a known size and are broadcast if they are few.
-    lengths = store(
+    lengths = store_for_join(
         postings.groupBy("mask", "shared").agg(F.count(F.lit(1)).alias("entries")).filter("entries > 1"),
         "posting_lengths",
+        MOST_BROADCAST_LISTS,
     )
     lists = store(postings.join(lengths, ["mask", "shared"]), "postings")
     short = lists.filter(F.col("entries") <= long_posting)
