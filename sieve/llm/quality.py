@@ -7,6 +7,10 @@ and once by the compressed sizes, is turned into the probability that the
 document is good, by a logistic curve fitted on labelled documents that are in
 neither dictionary.
 
+Texts are compressed in independent blocks of ``BLOCK_BYTES``: in one go, a long
+text would soon match itself instead of the dictionaries, and both sizes would
+say nothing about its quality.
+
 Learning uses a sample of at most ``PER_CLASS`` documents per label, none longer
 than ``LONGEST_SAMPLE`` characters. Scoring reads every document whole.
 """
@@ -29,6 +33,7 @@ PER_CLASS = 4_000
 LONGEST_SAMPLE = 32_768
 DICTIONARY_BYTES = 112_640
 LEVEL = 3
+BLOCK_BYTES = 2_048
 ACCEPTED_FROM = 0.3
 FOLDS = 5
 
@@ -58,12 +63,16 @@ class SizeDifference:
                 zstandard.ZstdCompressor(dict_data=dictionary, write_content_size=False, write_dict_id=False)
             )
 
+    @staticmethod
+    def size(compressor: zstandard.ZstdCompressor, data: bytes) -> int:
+        """The compressed size of all blocks together."""
+        starts = range(0, max(len(data), 1), BLOCK_BYTES)
+        return sum(len(compressor.compress(data[start : start + BLOCK_BYTES])) for start in starts)
+
     def __call__(self, texts: list[str]) -> np.ndarray:
         """Per text: 1, the difference by text length, the difference by compressed size."""
         data = [t.encode("utf-8", "surrogatepass") for t in texts]
-        good, bad = (
-            np.array([len(c.compress(d)) for d in data], float) for c in self.compressors
-        )
+        good, bad = (np.array([self.size(c, d) for d in data], float) for c in self.compressors)
         lengths = np.array([len(d) + 1 for d in data], float)
         return np.stack([np.ones(len(data)), (bad - good) / lengths, (bad - good) / (bad + good)], axis=1)
 
