@@ -8,6 +8,9 @@ that a notice on a line of its own is found too.
 
 from __future__ import annotations
 
+import json
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,54 +27,67 @@ SPELLINGS = {
     "https": "http",
     "v2": "version 2",
     "v3": "version 3",
+    "and or distribute": "and distribute",
+}
+
+# How a sentence can say under which licence a work is.
+LICENSED_UNDER = (
+    r"^ (?:(?:this|the|our) [\p{L}\p{N}]+ is |it is )?"
+    r"(?:licensed|released|distributed|published|provided|available|made available) "
+    r"under (?:the terms of )?(?:the |an? )?"
+)
+
+# Words of licences in which owners put their name or that number the conditions.
+FILLED_IN = {
+    r" (?:[1-4a-d]|i{1,3}) (?=redistributions |neither the name|the names? )": " ",
+    r" neither the names? .{1,200}? nor the names of (?:its |any |the |other )*contributors ": (
+        " neither the name of the copyright owner nor the names of its contributors "
+    ),
+    r" software is provided by .{1,200}? as is and any ": " software is provided by the copyright owner as is and any ",
+    r" in no event shall .{1,200}? be liable ": " in no event shall the copyright owner be liable ",
 }
 
-MIT_TEXT = """Permission is hereby granted, free of charge, to any person obtaining a copy
-of this software and associated documentation files (the "Software"), to deal
-in the Software without restriction, including without limitation the rights
-to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
-copies of the Software, and to permit persons to whom the Software is
-furnished to do so, subject to the following conditions:
-
-The above copyright notice and this permission notice shall be included in all
-copies or substantial portions of the Software.
-
-THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR
-IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY,
-FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE
-AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER
-LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM,
-OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE
-SOFTWARE."""
-
-ISC_TEXT = """Permission to use, copy, modify, and/or distribute this software for any
-purpose with or without fee is hereby granted, provided that the above
-copyright notice and this permission notice appear in all copies.
-
-THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH
-REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND
-FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT,
-INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS
-OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER
-TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF
-THIS SOFTWARE."""
-
-# Licence texts and the notices by which works name their licence.
-KNOWN_LICENSES = [
-    ("MIT", MIT_TEXT),
-    ("MIT", f"MIT License\n\n{MIT_TEXT}"),
-    ("MIT", "Released under the MIT License."),
-    ("MIT", "Licensed under the MIT License."),
-    ("ISC", ISC_TEXT),
-    ("ISC", f"ISC License\n\n{ISC_TEXT}"),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("all-rights-reserved", "All rights reserved."),
-]
+DATA = files("sieve.llm") / "known_licenses"
+TERMS_END = "END OF TERMS AND CONDITIONS"
+SHORT_TEXT = 3_000
+
+
+def license_text(name: str) -> str:
+    """The full text of a licence, by its SPDX name."""
+    return (DATA / f"{name}.txt").read_text("utf-8")
+
+
+def known_licenses() -> list[tuple[str, str]]:
+    """Licence texts, with and without a title, and the notices by which works name their licence."""
+    known = []
+    said = json.loads((DATA / "notices.json").read_text("utf-8"))
+    for name, forms in said.items():
+        known += [(name, notice) for notice in forms["notices"]]
+        if forms["names"]:
+            known.append((name, f"SPDX-License-Identifier: {name}"))
+            titles = [name, *forms["names"]]
+            known += [(name, f"Licensed under the {title}{end}") for title in titles for end in ("", " license")]
+    for file in DATA.iterdir():
+        name = file.name.removesuffix(".txt")
+        if name == file.name:
+            continue
+        text = license_text(name)
+        terms, end, _ = text.partition(TERMS_END)
+        # Many copies leave out the advice on using the licence that follows its terms.
+        parts = {text, terms, terms + end}
+        # Long texts begin with their own title.
+        titles = ["", "License", name, *said[name]["names"]] if len(text) < SHORT_TEXT else [""]
+        known += [
+            (name, f"{title}\n{reserved}\n{part}")
+            for part in parts
+            for title in titles
+            for reserved in ("", "All rights reserved.")
+        ]
+    return known
+
+
+MIT_TEXT = license_text("MIT")
+KNOWN_LICENSES = known_licenses()
 
 
 def canonical_lines(text: Column) -> Column:
@@ -89,6 +105,11 @@ def digest(words: Column) -> Column:
     words = F.concat(F.lit(" "), words, F.lit(" "))
     for other, kept in SPELLINGS.items():
         words = F.replace(words, F.lit(f" {other} "), F.lit(f" {kept} "))
+    words = F.regexp_replace(words, LICENSED_UNDER, " licensed under ")
+    filled_in = words
+    for other, kept in FILLED_IN.items():
+        filled_in = F.regexp_replace(filled_in, other, kept)
+    words = F.when(words.contains(" in no event shall "), filled_in).otherwise(words)
     return F.sha2(words.cast("binary"), 256)
 
 
