@@ -30,6 +30,15 @@ SPELLINGS = {
     "and or distribute": "and distribute",
 }
 
+# Lines that only say whose work it is: "copyright" or its sign with a year or a
+# name. Lines of a licence may start with these words too, as in "copyright notice".
+COPYRIGHT_LINE = (
+    r"^\W*(?:(?i:copyright\W*(?:\(c\)|©|\d{4}|year\b|yyyy\b)|(?:\(c\)|©)\W*(?:\d{4}|copyright\b))"
+    r"|(?:(?i:copyright|\(c\))(?: by)?|©)[ :,]+"
+    r"(?!(?i:holders?|owners?|notices?|licen[sc]es?|laws?|acts?|treaty|interest|disclaimer|statements?|and|or|in)\b)"
+    r"(?:(?:[\p{Lu}<(\[{&@]\S*|and|of|the|by|its|de|van|von|contributors|authors|all|rights|reserved\.?)(?:\s+|$))+$)"
+)
+
 # How a sentence can say under which licence a work is.
 LICENSED_UNDER = (
     r"^ (?:(?:this|the|our) [\p{L}\p{N}]+ is |it is )?"
@@ -93,9 +102,9 @@ KNOWN_LICENSES = known_licenses()
 def canonical_lines(text: Column) -> Column:
     """A text's lines as lower case words between single spaces; copyright lines are empty."""
     return F.transform(
-        F.split(F.lower(text), "\n"),
-        lambda line: F.when(line.rlike(r"^\W*(copyright|\(c\)|©)\s"), "").otherwise(
-            F.trim(F.regexp_replace(line, r"[^\p{L}\p{N}]+", " "))
+        F.split(text, "\n"),
+        lambda line: F.when(line.rlike(COPYRIGHT_LINE), "").otherwise(
+            F.trim(F.regexp_replace(F.lower(line), r"[^\p{L}\p{N}]+", " "))
         ),
     )
 
