@@ -25,6 +25,33 @@ CONTEXT_CHARS = 40
 CONTEXT_SCORE = 0.3
 NOT_DIGIT = re.compile(r"[^0-9]")
 LOCAL_PART = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
+ACCOUNT = re.compile(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b")
+# Characters of an international bank account number, by country.
+ACCOUNT_LENGTHS = {
+    country: length
+    for length, countries in {
+        15: "NO",
+        16: "BE",
+        18: "DK FI FK FO GL NL SD",
+        19: "MK SI",
+        20: "AT BA EE KZ LT LU MN XK",
+        21: "CH HR LI LV",
+        22: "BG BH CR DE GB GE IE ME RS VA",
+        23: "AE GI IL IQ OM SO TL",
+        24: "AD CZ ES MD PK RO SA SE SK TN VG",
+        25: "LY PT ST",
+        26: "IS TR",
+        27: "BI DJ FR GR IT MC MR SM",
+        28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+        29: "BR EG PS QA UA",
+        30: "JO KW MU YE",
+        31: "MT SC",
+        32: "LC",
+        33: "RU",
+    }.items()
+    for country in countries.split()
+}
+SHORTEST_ACCOUNT = min(ACCOUNT_LENGTHS.values())
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 
 
@@ -67,6 +94,25 @@ def emails(text: str) -> Iterator[tuple[int, int]]:
         at = text.find("@", max(after, at + 1))
 
 
+def accounts(text: str) -> Iterator[tuple[int, int]]:
+    """Leftmost account numbers with right check digits, without words that follow them."""
+    proposed = ACCOUNT.search(text)
+    while proposed:
+        start, last = proposed.span()
+        after = start + 4
+        length = ACCOUNT_LENGTHS.get(text[start : start + 2])
+        spaces = [end for end in range(last - 1, after, -1) if text[end] == " "]
+        sizes = {end: end - start - text.count(" ", start, end) for end in spaces}
+        # Of an unknown country, any end may be right that leaves a number of usual length.
+        shorter = [end for end, size in sizes.items() if size == length or not length and size >= SHORTEST_ACCOUNT]
+        for end in [*shorter, last] if length else [last, *shorter]:
+            if is_account(text[start:end]):
+                after = end
+                yield start, end
+                break
+        proposed = ACCOUNT.search(text, after)
+
+
 def by_pattern(pattern: str) -> Callable[[str], Iterator[tuple[int, int]]]:
     expression = re.compile(pattern)
     return lambda text: (m.span() for m in expression.finditer(text))
@@ -113,13 +159,7 @@ def detectors() -> list[Detector]:
         Detector(
             "phone", by_pattern(r"\+[0-9][ ().0-9-]+[0-9]"), is_phone, 0.6, words("phone", "tel", "call", "mobile")
         ),
-        Detector(
-            "account",
-            by_pattern(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b"),
-            is_account,
-            0.7,
-            words("iban", "account", "bank"),
-        ),
+        Detector("account", accounts, lambda _: True, 0.7, words("iban", "account", "bank")),
         Detector(
             "social_security",
             by_pattern(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])"),
