@@ -3,7 +3,7 @@
 Regular expressions propose spans. Validators confirm them: the Luhn check for
 card numbers, the remainder by 97 for bank accounts, and number ranges. Words
 near a span then raise its score. A kind with a low base score, whose form is
-common in harmless text, is only kept where such a word stands before it.
+common in harmless text, is only kept where such a word stands before or after it.
 """
 
 from __future__ import annotations
@@ -128,11 +128,18 @@ class Detector:
     score: float
     context: re.Pattern
 
+    def has_context(self, text: str, start: int, end: int) -> bool:
+        if self.context.search(text, max(0, start - CONTEXT_CHARS), start):
+            return True
+        # One character more shows whether the last word ends there.
+        last = end + CONTEXT_CHARS
+        after = self.context.search(text, end, last + 1)
+        return after is not None and after.end() <= last
+
     def find(self, text: str) -> Iterator[Span]:
         for start, end in self.propose(text):
             if self.valid(text[start:end]):
-                near = self.context.search(text, max(0, start - CONTEXT_CHARS), start)
-                score = min(1.0, self.score + CONTEXT_SCORE * bool(near))
+                score = min(1.0, self.score + CONTEXT_SCORE * self.has_context(text, start, end))
                 if score >= KEPT_FROM:
                     yield self.kind, start, end, score
 
