@@ -1,8 +1,8 @@
 """Document fingerprints that tell which paragraphs two versions do not share.
 
 A fingerprint is an invertible Bloom lookup sketch over the digests of a text's
-paragraphs (lines, the long ones cut every few words). Every digest is added to three
-cells, each holding a count, the XOR of its digests and the XOR of their check
+paragraphs (lines, the long ones cut after words chosen by their hash). Every
+digest is added to three cells, each holding a count, the XOR of its digests and the XOR of their check
 values. Subtracting the sketches of two versions cell by cell leaves only the
 digests in which they differ. A cell left with a single digest reveals it;
 removing that digest from its other cells reveals more, until all are recovered.
@@ -28,14 +28,30 @@ from sieve.llm.outliers import bound
 TABLE_CELLS = 8
 CELLS = [1 << cell for cell in range(3 * TABLE_CELLS)]
 LONGEST_PARAGRAPH = 32
+WORDS_PER_PART = 8
 IDS_PER_BLOCK = 256
 BLOCKS_PER_RANGE = 65_536
 
 
+def _cut(line: Column) -> Column:
+    """Parts of a long line, cut after words chosen by their hash.
+
+    The words themselves decide, so an edit only changes the parts around it.
+    """
+    marked = F.transform(
+        F.split(line, " "),
+        lambda word: F.when(F.xxhash64(word) % WORDS_PER_PART == 0, F.concat(word, F.lit("\n"))).otherwise(word),
+    )
+    return F.split(F.array_join(marked, " "), "\n")
+
+
 def paragraph_digests(text: Column) -> Column:
     """The distinct 64-bit digests of a text's paragraphs; an empty text has one."""
-    cut = F.regexp_replace(text, rf"((?:[^ \n]+ ){{{LONGEST_PARAGRAPH}}})", "$1\n")
-    return F.array_distinct(F.transform(F.split(cut, "\n"), lambda p: F.xxhash64(p)))
+    long = rf"(?:[^ ]+ ){{{LONGEST_PARAGRAPH}}}"
+    paragraphs = F.flatten(
+        F.transform(F.split(text, "\n"), lambda line: F.when(line.rlike(long), _cut(line)).otherwise(F.array(line)))
+    )
+    return F.array_distinct(F.transform(paragraphs, lambda p: F.xxhash64(p)))
 
 
 def _places(check: Column) -> Column:
