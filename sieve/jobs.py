@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from sieve.plans import batch_lake as B
+from sieve.plans import layer_audits as LA
 from sieve.plans import layers as L
 from sieve.plans import quality_reports as Q
+from sieve.plans import rule_effects as RE
 from sieve.plans import table_gates as G
 from sieve.plans import trip_audits as A
 from sieve.plans import trip_reports as TR
@@ -57,7 +60,10 @@ JOBS = {
     "rows_per_source_file": Q.rows_per_source_file,
     "layer_counts": Q.layer_counts,
     "reconcile_layers": Q.reconcile_layers,
-    "reconcile_by_month": Q.reconcile_by_month,
+    "reconcile_by_month": LA.reconcile_by_month,
+    "replay_quarantine": B.replay_quarantine,
+    "rule_effect_on_amount": RE.rule_effect_on_amount,
+    "profile_batches": A.profile_batches,
     "daily_quality": Q.daily_quality,
     "quality_history": Q.quality_history,
     "history_runs": Q.history_runs,

@@ -42,45 +42,3 @@ def reconcile(
         "balanced",
         (F.col("n_ingested") - F.col("n_quarantined") - F.col("n_duplicates")) == F.col("n_clean"),
     )
-
-
-def reconcile_by(flagged: DataFrame, keys: list[str], group: str, valid_flag: str = "is_valid") -> DataFrame:
-    """The layer balance per value of ``group``, a function of the ``keys``.
-
-    Counts come from two aggregations stacked by name instead of joined:
-    flagged rows per group (ingested, quarantined), and valid rows grouped on
-    the deduplication keys and then per group (valid copies, distinct rows).
-    Because ``group`` derives from the keys, a duplicate never spans groups.
-    """
-    counted = flagged.groupBy(group).agg(
-        F.count(F.lit(1)).alias("n_ingested"),
-        F.count_if(~F.col(valid_flag)).alias("n_quarantined"),
-        F.lit(0).cast("long").alias("n_valid"),
-        F.lit(0).cast("long").alias("n_clean"),
-    )
-    distinct = (
-        flagged.filter(F.col(valid_flag))
-        .groupBy(*keys, group)
-        .agg(F.count(F.lit(1)).alias("copies"))
-        .groupBy(group)
-        .agg(
-            F.lit(0).cast("long").alias("n_ingested"),
-            F.lit(0).cast("long").alias("n_quarantined"),
-            F.sum("copies").cast("long").alias("n_valid"),
-            F.count(F.lit(1)).alias("n_clean"),
-        )
-    )
-    return (
-        counted.unionByName(distinct)
-        .groupBy(group)
-        .agg(*[F.sum(c).cast("long").alias(c) for c in ["n_ingested", "n_quarantined", "n_valid", "n_clean"]])
-        .select(
-            group,
-            "n_ingested",
-            "n_quarantined",
-            (F.col("n_valid") - F.col("n_clean")).alias("n_duplicates"),
-            "n_clean",
-            (F.col("n_ingested") - F.col("n_quarantined") - (F.col("n_valid") - F.col("n_clean")) == F.col("n_clean"))
-            .alias("balanced"),
-        )
-    )

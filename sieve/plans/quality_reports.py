@@ -239,12 +239,6 @@ def daily_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def reconcile_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The layer balance per pickup month (NULL pickups form one month)."""
-    flagged = T.with_pickup_month(trip_layers(spark, data_dir).flagged)
-    return reconcile.reconcile_by(flagged, T.DEDUP_KEYS, "pickup_month").orderBy(F.asc_nulls_first("pickup_month"))
-
-
 # History -----------------------------------------------------------------------
 
 
@@ -514,22 +508,6 @@ FROM days d LEFT JOIN trusted t ON d.pickup_day IS NOT DISTINCT FROM t.pickup_da
 ORDER BY 1 NULLS FIRST
 """
 
-RECONCILE_BY_MONTH_SQL = T.TRIP_LAYERS_SQL + """
-, months AS (
-  SELECT date_trunc('month', pickup_ts) AS pickup_month, count(*) AS n_ingested,
-    count(*) FILTER (WHERE NOT is_valid) AS n_quarantined,
-    count(*) FILTER (WHERE is_valid) AS n_valid
-  FROM flagged GROUP BY 1
-), clean AS (
-  SELECT pickup_month, count(*) AS n_clean FROM silver GROUP BY 1
-)
-SELECT m.pickup_month, m.n_ingested, m.n_quarantined, m.n_valid - coalesce(c.n_clean, 0) AS n_duplicates,
-  coalesce(c.n_clean, 0) AS n_clean,
-  m.n_ingested - m.n_quarantined - (m.n_valid - coalesce(c.n_clean, 0)) = coalesce(c.n_clean, 0) AS balanced
-FROM months m LEFT JOIN clean c ON m.pickup_month IS NOT DISTINCT FROM c.pickup_month
-ORDER BY 1 NULLS FIRST
-"""
-
 HISTORY_RUNS_SQL = """
 WITH h AS (SELECT timezone('UTC', run_ts) AS run_ts, rule, failed_pct, total_records FROM dq_history),
 worst AS (

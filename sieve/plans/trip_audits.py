@@ -14,6 +14,8 @@ from sieve.operators.flagging import IS_VALID
 from sieve.plans import trips as T
 from sieve.plans.layers import TripLake
 from sieve.session import prepare_session
+from sieve.sources.batches import batch_paths
+from sieve.sources.profiles import profile_files
 
 COMPONENTS = [
     "fare_amount",
@@ -105,3 +107,9 @@ FROM yellow_trips_{month.replace("-", "_")} HAVING count(*) > 0
 """
     for month in T.MONTHS
 )
+
+
+def profile_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every column of every batch as delivered, to choose quality rules and limits by."""
+    prepare_session(spark)
+    return profile_files(spark, batch_paths(data_dir, T.BATCH_NAMING, T.MONTHS))

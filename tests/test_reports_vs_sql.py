@@ -11,8 +11,10 @@ import os
 
 import pytest
 
+from sieve.plans import layer_audits as LA
 from sieve.plans import layers as L
 from sieve.plans import quality_reports as Q
+from sieve.plans import rule_effects as RE
 from sieve.plans import table_gates as G
 from sieve.plans import trip_reports as TR
 from tests.conftest import duck_connection
@@ -45,7 +47,8 @@ CASES = [
     ("rows_per_source_file", Q.rows_per_source_file, Q.ROWS_PER_SOURCE_FILE_SQL, ORDERED),
     ("layer_counts", Q.layer_counts, Q.LAYER_COUNTS_SQL, None),
     ("reconcile_layers", Q.reconcile_layers, Q.RECONCILE_LAYERS_SQL, None),
-    ("reconcile_by_month", Q.reconcile_by_month, Q.RECONCILE_BY_MONTH_SQL, ORDERED),
+    ("reconcile_by_month", LA.reconcile_by_month, LA.RECONCILE_BY_MONTH_SQL, ORDERED),
+    ("rule_effect_on_amount", RE.rule_effect_on_amount, RE.RULE_EFFECT_ON_AMOUNT_SQL, ORDERED),
     ("daily_quality", Q.daily_quality, Q.DAILY_QUALITY_SQL, ORDERED),
     ("history_runs", Q.history_runs, Q.HISTORY_RUNS_SQL, ORDERED),
     ("quality_history", Q.quality_history, Q.QUALITY_HISTORY_SQL, ORDERED),
@@ -91,6 +94,7 @@ ODD_CASES = [c for c in CASES if c[0] in {
     "cross_batch_duplicates", "late_rows_by_source", "quality_history", "quality_trend",
     "failure_reason_combinations", "lineitem_quality_gate", "orders_quality_gate", "reconcile_layers",
     "reconcile_by_month", "history_runs", "zone_quality", "daily_quality",
+    "rule_effect_on_amount",
 }]
 
 
