@@ -276,7 +276,7 @@ def load_bronze_increment(spark: SparkSession, landing_dir: str, table_path: str
 
 def read_incremental_bronze(spark: SparkSession, table_path: str) -> DataFrame:
     """Bronze loaded batch by batch, in the bronze column order."""
-    return incremental.read_partitioned(spark, table_path, BRONZE_SCHEMA, T.BRONZE_COLUMNS)
+    return incremental.read_partitioned(spark, table_path, SOURCE_FILE, BRONZE_SCHEMA, T.BRONZE_COLUMNS)
 
 
 # Jobs over a folder of batches ----------------------------------------------------

@@ -22,6 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sieve.sources.tables import COMMIT_MARKER, list_dir, path_exists, stored_size
+
 
 @dataclass(frozen=True)
 class BatchNaming:
@@ -145,36 +147,23 @@ def batch_schema_report(
     return spark.createDataFrame(rows, REPORT_SCHEMA)
 
 
-INVENTORY_COLUMNS = ["batch_month", "file_name", "size_bytes", "present"]
+INVENTORY_SCHEMA = "batch_month string not null, file_name string, size_bytes bigint, present boolean not null"
 
 
 def landing_inventory(
     spark: SparkSession, folder: str, naming: BatchNaming, expected: Sequence[str]
 ) -> DataFrame:
-    """Landed batch files with their sizes, and the expected months missing.
+    """Landed batches with their sizes, and the expected months missing.
 
-    Files are listed with the ``binaryFile`` source without selecting its
-    ``content`` column, so only file metadata is read. The listing is outer
-    joined to the expected months: one row per expected month (present or
-    not) plus one per landed batch of an unexpected month.
+    Batches are files or folders of part files. Only the listing is read, never a
+    file's content. One row per expected month plus one per landed batch of another
+    month. A folder whose writer has not finished is listed, but not ``present``.
     """
-    landed = (
-        spark.read.format("binaryFile")
-        .option("pathGlobFilter", naming.glob)
-        .load(folder)
-        .select(F.element_at(F.split("path", "/"), -1).alias("file_name"), F.col("length").alias("size_bytes"))
-        .withColumn("batch_month", naming.batch_month(F.col("file_name")))
-        .filter(F.col("batch_month").isNotNull())
-    )
-    wanted = spark.createDataFrame(
-        [(m,) for m in expected], T.StructType([T.StructField("batch_month", T.StringType(), False)])
-    )
-    return (
-        wanted.join(landed, "batch_month", "full_outer")
-        .select(
-            "batch_month",
-            "file_name",
-            F.col("size_bytes").cast("long").alias("size_bytes"),
-            F.col("file_name").isNotNull().alias("present"),
-        )
-    )
+    rows = []
+    for name, is_dir in list_dir(spark, folder):
+        if named := re.match(naming.regex, name):
+            path = f"{folder.rstrip('/')}/{name}"
+            complete = not is_dir or path_exists(spark, f"{path}/{COMMIT_MARKER}")
+            rows.append((f"{named[1]}-{named[2]}", name, stored_size(spark, path), complete))
+    missing = sorted(set(expected) - {month for month, *_ in rows})
+    return spark.createDataFrame([*rows, *((month, None, None, False) for month in missing)], INVENTORY_SCHEMA)

@@ -1,18 +1,16 @@
 """Load only the batches a table does not hold yet, each batch whole.
 
-The table is partitioned by source file, so each loaded batch is one
-partition folder and the folder listing is the record of what is loaded. New
-batches are written with Spark's dynamic partition overwrite: task output is
-staged in a hidden folder and each partition is moved into place by one
-rename when the job commits. A batch is therefore either fully visible or
-absent; a run that stops midway leaves its uncommitted batches absent, and
-the next run loads them. A batch already present is never read again, and
-rewriting a partition (if a run is repeated with the same input) replaces
-it rather than adding to it, so no batch is ever loaded twice.
+A batch lands as one Parquet file, or as a folder of part files that is complete once
+a ``_SUCCESS`` file lies in it. The table is partitioned by batch. A batch counts as
+loaded only when its marker exists, an empty file written after all of its rows;
+readers see marked batches alone. A run that stops midway, on storage that moves files
+one by one too, leaves a batch without a marker, and the next run replaces whatever
+was written of it. A marked batch is never read again.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Sequence
 from urllib.parse import unquote
 
@@ -20,27 +18,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from sieve.sources.batches import BatchNaming, base_name
-from sieve.sources.tables import list_dir
+from sieve.sources.tables import COMMIT_MARKER, list_dir, write_text
 
 
-def loaded_batches(spark: SparkSession, table_path: str, partition_column: str) -> set[str]:
-    """Source files that have a committed partition in the table."""
-    prefix = f"{partition_column}="
-    return {
-        unquote(name[len(prefix):])
-        for name, is_dir in list_dir(spark, table_path)
-        if is_dir and name.startswith(prefix)
-    }
+MARKERS = "_loaded"
 
 
-def landed_batches(spark: SparkSession, folder: str, naming: BatchNaming) -> list[str]:
-    """Paths of batch files present in ``folder``, by name order."""
-    import re
+def loaded_batches(spark: SparkSession, table_path: str) -> set[str]:
+    """Names of the batches that the table holds completely."""
+    return {name for name, is_dir in list_dir(spark, f"{table_path}/{MARKERS}") if not is_dir}
+
+
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a landed batch is a file, or a folder that its writer has finished."""
+    entries = list_dir(spark, path)
+    # Listing a file gives the file itself.
+    return entries == [(base_name(path), False)] or (COMMIT_MARKER, False) in entries
 
+
+def landed_batches(spark: SparkSession, folder: str, naming: BatchNaming) -> list[str]:
+    """Paths of the complete batches in ``folder``, by name order."""
     pattern = re.compile(naming.regex)
-    return sorted(
-        f"{folder.rstrip('/')}/{name}" for name, is_dir in list_dir(spark, folder) if pattern.match(name)
-    )
+    paths = [f"{folder.rstrip('/')}/{name}" for name, _ in list_dir(spark, folder) if pattern.match(name)]
+    return sorted(path for path in paths if is_complete(spark, path))
 
 
 def load_new_batches(
@@ -55,7 +55,7 @@ def load_new_batches(
     ``conform`` turns a list of batch paths into table rows carrying
     ``partition_column`` (the source file's base name).
     """
-    done = loaded_batches(spark, table_path, partition_column)
+    done = loaded_batches(spark, table_path)
     todo = [p for p in landed if base_name(p) not in done]
     if todo:
         (
@@ -65,9 +65,21 @@ def load_new_batches(
             .partitionBy(partition_column)
             .parquet(table_path)
         )
+    for path in todo:
+        write_text(spark, f"{table_path}/{MARKERS}/{base_name(path)}", "")
     return todo
 
 
-def read_partitioned(spark: SparkSession, table_path: str, schema: T.StructType, columns: Sequence[str]) -> DataFrame:
-    """Read the table with a fixed schema (the partition column stays a string)."""
-    return spark.read.schema(schema).parquet(table_path).select(*columns)
+def read_partitioned(
+    spark: SparkSession, table_path: str, partition_column: str, schema: T.StructType, columns: Sequence[str]
+) -> DataFrame:
+    """Rows of the completely loaded batches, with a fixed schema."""
+    loaded, prefix = loaded_batches(spark, table_path), f"{partition_column}="
+    folders = [
+        f"{table_path}/{name}"
+        for name, _ in list_dir(spark, table_path)
+        if name.startswith(prefix) and unquote(name[len(prefix) :]) in loaded
+    ]
+    if not folders:
+        return spark.createDataFrame([], schema).select(*columns)
+    return spark.read.schema(schema).option("basePath", table_path).parquet(*folders).select(*columns)

@@ -1,35 +1,40 @@
-"""Ingest batch files into bronze as they land, as a stream.
-
-Batch files drift in schema, so no single streaming read schema fits them
-all. The stream therefore tracks *which files* have landed: a file stream of
-the ``binaryFile`` source that selects only the path, so file contents are
-never read by it. Spark's file source records in the checkpoint which files
-each micro-batch covers, so after a stop the stream resumes exactly where it
-left off, and a file landing again under a name already seen is not picked
-up again.
-
-Each micro-batch then conforms its files, each read under its own schema,
-and writes them into bronze partitioned by source file with dynamic partition
-overwrite. If a micro-batch is replayed after a failure, it rewrites the
-same partitions instead of adding rows, so every file's rows appear once.
-Only the paths of the micro-batch's files (bounded by ``max_files``) reach
-the driver.
+"""Ingest batches into bronze as they land, as a stream.
+
+Batches drift in schema, so no single streaming read schema fits them all. The stream
+therefore tracks *which files* have landed: a file stream of the ``binaryFile`` source
+that selects only the path, so file contents are never read by it. Spark records in the
+checkpoint which files each micro-batch covers, so after a stop the stream resumes
+exactly where it left off.
+
+A batch is a file, or a folder of part files that is complete once its ``_SUCCESS``
+lies in it. Each micro-batch groups its files into batches and loads the complete
+ones, each read under its own schema (see ``sieve.sources.incremental``). The others
+are noted as waiting and are looked at again by every later micro-batch and start,
+since a stream of data files does not notice a ``_SUCCESS`` that arrives last. A stream
+that keeps running therefore also has a clock that makes it look.
+Only paths of the micro-batch's files (bounded by ``max_files``) reach the driver.
 """
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sieve.operators.conform import SOURCE_FILE
 from sieve.plans import trips as T
 from sieve.plans.layers import BRONZE_SCHEMA, read_incremental_bronze
 from sieve.session import run_start, prepare_session
-from sieve.sources.incremental import load_new_batches
-from sieve.sources.tables import make_dirs
+from sieve.sources.batches import base_name
+from sieve.sources.incremental import is_complete, load_new_batches, loaded_batches
+from sieve.sources.tables import list_dir, make_dirs, write_text
 
+# A landed file, or a part file within a landed folder.
+BATCH_PATH = "(.*/" + T.BATCH_NAMING.regex.strip("^$") + ")(/.*)?$"
+WAITING = "_waiting"
 
 # The fixed schema of Spark's binaryFile source.
 # A file counts as new whatever its modification time: batches land in any order,
@@ -51,27 +56,36 @@ class BronzeStream:
         return (
             spark.readStream.format("binaryFile")
             .schema(BINARY_FILE_SCHEMA)
-            .option("pathGlobFilter", T.BATCH_NAMING.glob)
             .option("maxFilesPerTrigger", self.max_files)
             .option("maxFileAge", ANY_AGE)
-            .load(self.landing_dir)
+            .load(f"{self.landing_dir.rstrip('/')}/{T.BATCH_NAMING.glob}")
             .select("path")
         )
 
+    def _waiting(self) -> str:
+        return f"{self.bronze_path}/{WAITING}"
+
     def write_files(self, spark: SparkSession, files: DataFrame, epoch_id: int) -> None:
-        """Conform this trigger's files and commit each as one bronze partition.
+        """Load the complete batches among this trigger's files and the waiting ones.
 
-        Files whose partition is already committed are skipped, so a replayed
-        trigger neither repeats rows nor rewrites files that a downstream
-        stream has already read.
+        Loaded batches are skipped, so a replayed trigger neither repeats rows nor
+        rewrites files that a downstream stream has already read.
         """
-        paths = sorted(r.path for r in files.collect())
-        if not paths:
-            return
+        paths = (re.match(BATCH_PATH, r.path) for r in files.filter("path is not null").collect())
+        self.load(spark, {base_name(found[1]) for found in paths if found})
+
+    def load(self, spark: SparkSession, names: set[str]) -> None:
+        """Load these batches and the waiting ones, as far as they are complete."""
+        noted = {name for name, _ in list_dir(spark, self._waiting())}
+        batches = {name: f"{self.landing_dir.rstrip('/')}/{name}" for name in sorted(names | noted)}
+        done = loaded_batches(spark, self.bronze_path)
+        complete = [path for name, path in batches.items() if name not in done and is_complete(spark, path)]
+        for name in names - noted - done - {base_name(path) for path in complete}:
+            write_text(spark, f"{self._waiting()}/{name}", "")
         started = run_start()
         load_new_batches(
             spark,
-            paths,
+            complete,
             self.bronze_path,
             SOURCE_FILE,
             lambda todo: T.bronze(spark, self.landing_dir, ingestion_ts=started, paths=todo),
@@ -80,9 +94,13 @@ class BronzeStream:
     def start(self, spark: SparkSession, available_now: bool = True) -> StreamingQuery:
         """Start the stream; with ``available_now`` it stops once caught up."""
         prepare_session(spark)
+        self.load(spark, set())
+        files = self.landed_files(spark)
+        if not available_now:
+            clock = spark.readStream.format("rate").load()
+            files = files.unionByName(clock.select(F.lit(None).cast("string").alias("path")))
         writer = (
-            self.landed_files(spark)
-            .writeStream.foreachBatch(lambda df, epoch: self.write_files(spark, df, epoch))
+            files.writeStream.foreachBatch(lambda df, epoch: self.write_files(spark, df, epoch))
             .option("checkpointLocation", self.checkpoint)
         )
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -17,6 +17,7 @@ from sieve.plans import trips as T
 from sieve.session import new_workspace
 from sieve.sources.tables import TableStore
 from sieve.streaming.bronze_stream import BronzeStream
+from tests.helpers import as_bag
 
 
 def test_old_batch_that_lands_late_is_loaded(spark, small_dir, tmp_path):
@@ -49,6 +50,41 @@ def test_batches_as_folders_keep_their_names(spark, small_dir, folder_batches):
     assert Q.rows_per_source_file(spark, folder_batches).collect() == as_files
 
 
+def test_folders_are_loaded_once_complete(spark, small_dir, folder_batches, tmp_path):
+    landing = tmp_path / "landing"
+    shutil.copytree(folder_batches, landing)
+    shutil.rmtree(landing / "yellow_trips_2023_02.parquet")
+    shutil.copyfile(f"{small_dir}/yellow_trips_2023_02.parquet", landing / "yellow_trips_2023_02.parquet")
+    (landing / "yellow_trips_2023_05.parquet" / "_SUCCESS").unlink()
+    stream = BronzeStream(str(landing), str(tmp_path / "bronze"), str(tmp_path / "state"), max_files=4)
+    stream.start(spark).awaitTermination()
+    columns = [c for c in T.BRONZE_COLUMNS if c != "_ingestion_ts"]
+    loaded = stream.bronze(spark)
+    assert as_bag(loaded.select(*columns).collect()) == as_bag(T.bronze(spark, small_dir, T.MONTHS[:4]).select(*columns).collect())
+    assert loaded.select("_source_file", "_ingestion_ts").distinct().count() == 4
+    inventory = {r.batch_month: r for r in Q.landing_inventory(spark, str(landing)).collect()}
+    assert [m for m, r in inventory.items() if not r.present] == ["2023-05", "2023-06"]
+    assert all(inventory[m].size_bytes > 1000 for m in T.MONTHS)
+    (landing / "yellow_trips_2023_05.parquet" / "_SUCCESS").touch()
+    stream.start(spark).awaitTermination()
+    assert as_bag(stream.bronze(spark).select(*columns).collect()) == as_bag(T.bronze(spark, small_dir).select(*columns).collect())
+
+
+def test_half_written_batch_is_loaded_again(spark, small_dir, tmp_path):
+    table = str(tmp_path / "bronze")
+    names = L.load_bronze_increment(spark, small_dir, table)
+    assert len(names) == 5
+    expected = L.read_incremental_bronze(spark, table).count()
+    # A run that stopped while it moved files: one part is there twice, the marker is not.
+    march = tmp_path / "bronze" / "_source_file=yellow_trips_2023_03.parquet"
+    part = next(march.glob("part-*.parquet"))
+    shutil.copyfile(part, march / f"part-x{part.name}")
+    (tmp_path / "bronze" / "_loaded" / "yellow_trips_2023_03.parquet").unlink()
+    assert L.read_incremental_bronze(spark, table).count() < expected
+    assert [n.rsplit("/", 1)[1] for n in L.load_bronze_increment(spark, small_dir, table)] == ["yellow_trips_2023_03.parquet"]
+    assert L.read_incremental_bronze(spark, table).count() == expected
+
+
 def test_another_store_reads_types_and_empty_tables(spark):
     location = new_workspace(spark, "stored")
     rows = spark.range(4).select("id", (F.col("id") % 2 == 0).alias("even"))
