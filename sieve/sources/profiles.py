@@ -1,7 +1,7 @@
 """Profiles of batches as delivered: NULLs, distinct values and ranges per column.
 
 All columns of all batches with the same physical schema are profiled in one scan.
-Distinct values and percentiles come from sketches (HyperLogLog++ and quantile
+Distinct values and percentiles come from sketches (HyperLogLog and quantile
 summaries), which every task builds for its own rows and Spark merges, so a batch is
 never sorted or gathered and only sketches are shuffled.
 """
@@ -18,8 +18,9 @@ from pyspark.sql import types as T
 from sieve.operators.conform import SOURCE_FILE, file_name_column
 from sieve.sources.batches import base_name, scan_batches
 
-# Standard error of distinct counts, and ranks that percentiles may be off by (1 in n).
-DISTINCT_ERROR = 0.02
+# 2 to this many registers estimate distinct counts, with a standard error near 1%.
+DISTINCT_REGISTERS = 13
+# Percentiles may be off by one rank in this many.
 RANK_ACCURACY = 10_000
 LARGEST = 1.7976931348623157e308
 INFINITY = float("inf")
@@ -35,6 +36,13 @@ def as_number(column: Column, kind: T.DataType) -> Column | None:
     return None
 
 
+def distinct_values(column: Column, kind: T.DataType) -> Column:
+    """An estimate of a column's distinct non-NULL values; 0.0 and -0.0 are one."""
+    value = column + 0.0 if isinstance(kind, (T.DoubleType, T.FloatType)) else column
+    hashed = F.when(column.isNotNull(), F.xxhash64(value))
+    return F.hll_sketch_estimate(F.hll_sketch_agg(hashed, DISTINCT_REGISTERS))
+
+
 def percentiles(number: Column, shares: Sequence[float]) -> Column:
     """Actual values near these percentiles, NaN being larger than every number.
 
@@ -58,7 +66,7 @@ def _profile_scan(scan: DataFrame, batches: Sequence[str]) -> DataFrame:
         column = F.col(f"`{field.name}`")
         number = as_number(column, field.dataType)
         known, distinct, least, most, middle = (f"{name}_{place}" for name in ("known", "distinct", "min", "max", "p"))
-        aggregates += [F.count(column).alias(known), F.approx_count_distinct(column, DISTINCT_ERROR).alias(distinct)]
+        aggregates += [F.count(column).alias(known), distinct_values(column, field.dataType).alias(distinct)]
         ends = [none] * 4
         if number is not None:
             aggregates += [F.min(number).alias(least), F.max(number).alias(most)]
