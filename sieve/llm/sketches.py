@@ -1,195 +1,205 @@
 """Document fingerprints that tell which paragraphs two versions do not share.
 
 A fingerprint is an invertible Bloom lookup sketch over the digests of a text's
-paragraphs (lines, the long ones cut after words chosen by their hash). Every
-digest is added to three cells, each holding a count, the XOR of its digests and the XOR of their check
-values. Subtracting the sketches of two versions cell by cell leaves only the
-digests in which they differ. A cell left with a single digest reveals it;
-removing that digest from its other cells reveals more, until all are recovered.
-
-A sketch recovers about as many differences as it has room for. If some remain,
-both versions are sketched again with four times the room, and so on. Larger
-sketches are made of parts, each for a share of the digests, so that the work
-stays nearly in proportion to the length of the texts.
-
-Everything is built from DataFrame functions and happens within a row.
+paragraphs (lines, the long ones cut after words chosen by their hash). Every digest
+is added to three cells, each holding a count, the XOR of its digests and the XOR of
+their check values. Subtracting the sketches of two versions cell by cell leaves only
+the digests in which they differ. A cell left with a single digest reveals it; removing
+that digest from its other cells reveals more, until all are recovered.
+
+A sketch recovers about as many differences as it has room for. If some remain, both
+versions are sketched again with four times the room, and so on. Stored fingerprints
+have the smallest size, and can be compared without the texts.
+
+Texts are read in Arrow batches, and each row is worked on by itself.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Iterator
+from functools import lru_cache
 
+import numpy as np
+import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sieve.llm.documents import read_documents, whole_text
-from sieve.llm.outliers import bound
-
-TABLE_CELLS = 8
-CELLS = [1 << cell for cell in range(3 * TABLE_CELLS)]
-LONGEST_PARAGRAPH = 32
+from sieve.llm.tokens import text_blocks
+
+TABLES = 3
+SMALLEST_ROOM = 8  # cells in each of the three tables
+MOST_ROOM = 256  # cells of a table per digest, beyond which digests cannot be told apart
+TABLE_NUMBERS = np.arange(TABLES)[:, None]
+PLACE_BITS = (21 * TABLE_NUMBERS).astype(np.uint64)
+LONGEST_PARAGRAPH = 32  # words
 WORDS_PER_PART = 8
 IDS_PER_BLOCK = 256
 BLOCKS_PER_RANGE = 65_536
 
 
-def _cut(line: Column) -> Column:
+def _cut(line: str) -> list[str]:
     """Parts of a long line, cut after words chosen by their hash.
 
     The words themselves decide, so an edit only changes the parts around it.
     """
-    marked = F.transform(
-        F.split(line, " "),
-        lambda word: F.when(F.xxhash64(word) % WORDS_PER_PART == 0, F.concat(word, F.lit("\n"))).otherwise(word),
-    )
-    return F.split(F.array_join(marked, " "), "\n")
-
-
-def paragraph_digests(text: Column) -> Column:
-    """The distinct 64-bit digests of a text's paragraphs; an empty text has one."""
-    long = rf"(?:[^ ]+ ){{{LONGEST_PARAGRAPH}}}"
-    paragraphs = F.flatten(
-        F.transform(F.split(text, "\n"), lambda line: F.when(line.rlike(long), _cut(line)).otherwise(F.array(line)))
-    )
-    return F.array_distinct(F.transform(paragraphs, lambda p: F.xxhash64(p)))
-
-
-def _places(check: Column) -> Column:
-    """A bit for each of the three cells of a digest with this check value."""
-    last = F.lit(TABLE_CELLS - 1)
-    tables = (
-        F.shiftrightunsigned(check, 8 * table).bitwiseAND(last) + table * TABLE_CELLS
-        for table in range(3)
-    )
-    one, two, three = (F.element_at(F.lit(CELLS), (t + 1).cast("int")) for t in tables)
-    return one + two + three
-
-
-def _entries(digests: Column, sign: int, root: Column) -> Column:
-    """Digests as they enter a sketch: with a sign, and a check value of its size."""
-    return F.transform(
-        digests,
-        lambda d: F.struct(F.lit(sign).alias("n"), d.alias("digest"), F.xxhash64(d, root).alias("check")),
-    )
-
-
-def _combined(cell: Column, entry: Column, sign: int) -> Column:
-    return F.struct(
-        (cell["n"] + entry["n"] * sign).alias("n"),
-        cell["digest"].bitwiseXOR(entry["digest"]).alias("digest"),
-        cell["check"].bitwiseXOR(entry["check"]).alias("check"),
-    )
-
-
-def sketch(entries: Column) -> Column:
-    """The cells of a sketch. Entries of opposite sign subtract from each other."""
-    zero = F.lit(0).cast("long")
-    empty = F.struct(F.lit(0).alias("n"), zero.alias("digest"), zero.alias("check"))
-    placed = F.transform(entries, lambda e: F.struct(e.alias("entry"), _places(e["check"]).alias("places")))
-    return bound(
-        placed,
-        lambda all_entries: F.transform(
-            F.lit(CELLS),
-            lambda cell: F.aggregate(
-                F.filter(all_entries, lambda e: e["places"].bitwiseAND(cell) != 0),
-                empty,
-                lambda c, e: _combined(c, e["entry"], 1),
-            ),
-        ),
-    )
-
+    parts, start, words = [], 0, line.split(" ")
+    if len(words) <= LONGEST_PARAGRAPH:
+        return [line]
+    for end, word in enumerate(words, start=1):
+        if _ends_part(word):
+            parts.append(" ".join(words[start:end]))
+            start = end
+    return [*parts, " ".join(words[start:])]
 
-def _peeled(entries: Column, root: Column) -> Column:
-    """How many digests a sketch of these entries gives back; -1 if some remain."""
 
-    def remove(state: Column, found: Column) -> Column:
-        cells = bound(
-            _places(found["check"]),
-            lambda places: F.transform(
-                F.arrays_zip(state["cells"].alias("c"), F.lit(CELLS).alias("bit")),
-                lambda z: F.when(places.bitwiseAND(z["bit"]) != 0, _combined(z["c"], found, -1)).otherwise(z["c"]),
-            ),
-        )
-        return F.struct(cells.alias("cells"), (state["n"] + 1).alias("n"), F.lit(False).alias("stuck"))
-
-    def step(state: Column, _: Column) -> Column:
-        single = F.filter(
-            state["cells"],
-            lambda c: (F.abs(c["n"]) == 1) & (F.xxhash64(c["digest"], root) == c["check"]),
-        )
-        stuck = F.struct(state["cells"].alias("cells"), state["n"].alias("n"), F.lit(True).alias("stuck"))
-        return F.when(state["stuck"], state).otherwise(
-            bound(F.get(single, F.lit(0)), lambda f: F.when(f.isNull(), stuck).otherwise(remove(state, f)))
-        )
+@lru_cache(maxsize=200_000)
+def _ends_part(word: str) -> bool:
+    return xxhash.xxh64_intdigest(word.encode("utf-8", "surrogatepass")) % WORDS_PER_PART == 0
 
-    start = F.struct(sketch(entries).alias("cells"), F.lit(0).alias("n"), F.lit(False).alias("stuck"))
-    # More digests than cells cannot be told apart, so no more steps are needed.
-    steps = F.sequence(F.lit(0), F.least(F.size(entries), F.lit(len(CELLS))))
-    return F.when(F.size(entries) == 0, 0).otherwise(
-        F.aggregate(
-            steps,
-            start,
-            step,
-            lambda end: F.when(F.exists(end["cells"], lambda c: c["digest"] != 0), -1).otherwise(end["n"]),
-        )
-    )
 
-
-def _recovered(ours: Column, theirs: Column, root: Column) -> Column:
-    """All differing digests from ``root`` squared parts; NULL if any part fails."""
-    last = root - 1
-
-    def over(entries: Column, share: Callable[[Column], Column], count: Callable[[Column], Column]) -> Column:
-        return F.aggregate(
-            F.sequence(F.lit(0).cast("long"), last),
-            F.lit(0),
-            lambda total, part: F.when(total < 0, total).otherwise(
-                bound(
-                    bound(F.filter(entries, lambda e: share(e).bitwiseAND(last) == part), count),
-                    lambda n: F.when(n < 0, n).otherwise(total + n),
-                )
-            ),
+def paragraph_digests(text: str) -> np.ndarray:
+    """The distinct 64-bit digests of a text's paragraphs; an empty text has one."""
+    parts = [part for line in text.split("\n") for part in _cut(line)]
+    digests = b"".join([xxhash.xxh64_digest(part.encode("utf-8", "surrogatepass")) for part in parts])
+    return np.unique(np.frombuffer(digests, ">u8").astype(np.uint64))
+
+
+def _mixed(values: np.ndarray, seed: int) -> np.ndarray:
+    """Check values: a 64-bit mixing function of digests, different for every seed."""
+    mixed = values + np.uint64(0x9E3779B97F4A7C15 * (seed + 1) % (1 << 64))
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        mixed = (mixed ^ (mixed >> np.uint64(shift))) * np.uint64(factor)
+    return mixed ^ (mixed >> np.uint64(31))
+
+
+class Sketch:
+    """Cells of three tables with ``room`` cells each; the room seeds the hashes."""
+
+    def __init__(self, room: int, counts: np.ndarray, digests: np.ndarray, checks: np.ndarray):
+        self.room, self.counts, self.digests, self.checks = room, counts, digests, checks
+
+    @classmethod
+    def of(cls, digests: np.ndarray, room: int) -> "Sketch":
+        cells = TABLES * room
+        made = cls(room, np.zeros(cells, np.int64), np.zeros(cells, np.uint64), np.zeros(cells, np.uint64))
+        made._add(digests, np.ones(len(digests), np.int64))
+        return made
+
+    def _add(self, digests: np.ndarray, signs: np.ndarray) -> None:
+        checks = _mixed(digests, self.room)
+        # One place in each table, from different bits of the check values.
+        places = ((checks >> PLACE_BITS) % np.uint64(self.room)).astype(np.int64) + TABLE_NUMBERS * self.room
+        places = places.ravel()
+        np.add.at(self.counts, places, np.tile(signs, TABLES))
+        np.bitwise_xor.at(self.digests, places, np.tile(digests, TABLES))
+        np.bitwise_xor.at(self.checks, places, np.tile(checks, TABLES))
+
+    def minus(self, other: "Sketch") -> "Sketch":
+        """The sketch of what two texts do not share."""
+        return Sketch(
+            self.room, self.counts - other.counts, self.digests ^ other.digests, self.checks ^ other.checks
         )
 
-    entries = F.concat(_entries(ours, 1, root), _entries(theirs, -1, root))
-    found = bound(
-        entries,
-        lambda all_entries: over(
-            all_entries,
-            lambda e: F.shiftrightunsigned(e["check"], 32),
-            lambda part: over(part, lambda e: F.shiftrightunsigned(e["check"], 48), lambda p: _peeled(p, root)),
-        ),
-    )
-    return bound(found, lambda n: F.when(n >= 0, n))
+    def peel(self) -> tuple[np.ndarray, np.ndarray] | None:
+        """All digests with their signs; None if some cannot be told apart. Empties the cells."""
+        found, signs = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
+        while True:
+            single = (np.abs(self.counts) == 1) & (_mixed(self.digests, self.room) == self.checks)
+            digests, first = np.unique(self.digests[single], return_index=True)
+            if not len(digests):
+                break
+            sign = self.counts[single][first]
+            self._add(digests, -sign)
+            found.append(digests)
+            signs.append(sign)
+            if sum(map(len, found)) > len(self.counts):
+                return None
+        if self.counts.any() or self.digests.any() or self.checks.any():
+            return None
+        return np.concatenate(found), np.concatenate(signs)
+
+    def text(self) -> str:
+        """The cells as hexadecimal text."""
+        cells = np.stack([self.counts.astype(np.uint64), self.digests, self.checks], axis=1)
+        return cells.astype(">u8").tobytes().hex()
+
+    @classmethod
+    def parse(cls, text: str) -> "Sketch":
+        cells = np.frombuffer(bytes.fromhex(text), ">u8").astype(np.uint64).reshape(-1, 3)
+        return cls(len(cells) // TABLES, cells[:, 0].astype(np.int64), cells[:, 1].copy(), cells[:, 2].copy())
+
+
+class Version:
+    """A text's paragraph digests, and its sketches by size."""
+
+    def __init__(self, text: str):
+        self.digests = paragraph_digests(text)
+        self.sketches: dict[int, Sketch] = {}
+
+    def sketch(self, room: int = SMALLEST_ROOM) -> Sketch:
+        if room not in self.sketches:
+            self.sketches[room] = Sketch.of(self.digests, room)
+        return self.sketches[room]
+
+    def differences(self, other: "Version") -> tuple[np.ndarray, np.ndarray]:
+        """Digests that two texts do not share; the sign is 1 for ours and -1 for theirs.
+
+        Sizes that cannot hold even the difference in length are left out.
+        """
+        room, least = SMALLEST_ROOM, abs(len(self.digests) - len(other.digests))
+        while room <= MOST_ROOM * (len(self.digests) + len(other.digests)):
+            if TABLES * room >= least and (found := self.sketch(room).minus(other.sketch(room)).peel()):
+                return found
+            room *= 4
+        raise ValueError("two texts have digests that no sketch tells apart")
+
+    def likeness(self, other: "Version") -> float:
+        """Shared paragraphs over all paragraphs of both texts."""
+        total, differing = len(self.digests) + len(other.digests), len(self.differences(other)[0])
+        return (total - differing) / (total + differing)
+
+
+def fingerprint_differences(ours: str, theirs: str) -> list[tuple[int, int]] | None:
+    """What two stored fingerprints tell about the paragraphs their texts do not share.
+
+    Pairs of a digest and 1 (only in ours) or -1 (only in theirs); None if the texts
+    differ in more paragraphs than a fingerprint can tell.
+    """
+    found = Sketch.parse(ours).minus(Sketch.parse(theirs)).peel()
+    return found and sorted(zip(*(side.tolist() for side in found)))
 
 
-def likeness(ours: Column, theirs: Column) -> Column:
-    """Shared paragraphs over all paragraphs of two texts, from their differences.
+def compare_versions(docs: DataFrame, text_col: str, other_cols: list[str]) -> DataFrame:
+    """Compare a text with other ones in the same row, such as earlier versions.
 
-    The first sketches have one part. If they fail, the next ones have room for
-    every digest of both texts, and each further ones four times as much.
+    Replaces the text columns by ``fingerprints`` (of the text, then of the others)
+    and ``likenesses`` (of the text to each other one, 0 to 1). NULL texts count as
+    empty ones, which equal each other.
     """
-    total = F.size(ours) + F.size(theirs)
-    enough = F.greatest(F.lit(1), F.ceil(F.log2(F.sqrt(total / 6))))
-    roots = F.concat(
-        F.array(F.lit(1).cast("long")),
-        F.transform(F.sequence(enough, enough + 8), lambda power: F.pow(F.lit(2), power).cast("long")),
-    )
-    differing = F.aggregate(
-        roots,
-        F.lit(None).cast("int"),
-        lambda known, root: F.coalesce(known, _recovered(ours, theirs, root)),
-    )
-    return bound(differing, lambda d: (total - d) / (total + d))
-
+    texts = [text_col, *other_cols]
+    kept = [c for c in docs.columns if c not in texts]
+    places = range(len(kept), len(kept) + len(texts))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part, _ in text_blocks(batch, places[0]):
+                prints, likenesses = [], []
+                for row in zip(*(part.column(place).to_pylist() for place in places)):
+                    ours, *others = versions = [Version(text) for text in row]
+                    prints.append([v.sketch().text() for v in versions])
+                    likenesses.append([ours.likeness(other) for other in others])
+                columns = [part.column(place) for place in range(len(kept))]
+                yield pa.RecordBatch.from_arrays(
+                    [*columns, pa.array(prints, pa.list_(pa.string())), pa.array(likenesses, pa.list_(pa.float64()))],
+                    names=[*kept, "fingerprints", "likenesses"],
+                )
 
-def fingerprint(digests: Column) -> Column:
-    """The smallest sketch of a text as hexadecimal text, its number of paragraphs first."""
-    cells = F.transform(
-        sketch(_entries(digests, 1, F.lit(1).cast("long"))),
-        lambda c: F.concat(F.hex(c["n"]), F.lit("-"), F.hex(c["digest"])),
+    fields = "".join(f"`{c}` {docs.schema[c].dataType.simpleString()}, " for c in kept)
+    return docs.select(*[F.col(f"`{c}`") for c in kept], *[whole_text(f"`{c}`").alias(c) for c in texts]).mapInArrow(
+        run, f"{fields}fingerprints array<string>, likenesses array<double>"
     )
-    return F.lower(F.concat_ws(".", F.hex(F.size(digests)), cells))
 
 
 def _next_block(blocks: DataFrame) -> DataFrame:
@@ -221,25 +231,30 @@ def _next_block(blocks: DataFrame) -> DataFrame:
 def add_next(docs: DataFrame, id_col: str, columns: list[str]) -> DataFrame:
     """Add ``next``, a struct of ``columns`` of the document with the next smaller id.
 
-    The smallest id is followed by the largest. Documents are dealt out by
-    blocks of ids, so no task sees more than a block of them in a row; the last
-    document of a block is followed by the first of the next one.
-    A row without an id has no successor.
+    The smallest id is followed by the largest. Documents are dealt out by blocks of
+    neighbouring ids, so wide that a block holds a few hundred of them on average; the
+    last document of a block is followed by the first of the next one. A row without
+    an id has no successor and is none.
     """
-    dealt = docs.withColumn("block_", F.floor(F.col(id_col) / IDS_PER_BLOCK))
+    known = docs.filter(F.col(id_col).isNotNull())
+    lowest, highest, rows = known.agg(F.min(id_col), F.max(id_col), F.count(F.lit(1))).first()
+    width = max(1, (highest - lowest + 1) * IDS_PER_BLOCK // rows) if rows else 1
+    offset = F.col(id_col).cast("decimal(38,0)") - F.lit(lowest or 0).cast("decimal(38,0)")
+    dealt = known.withColumn("block_", F.floor(offset / F.lit(width).cast("decimal(38,0)")).cast("long"))
     inside = Window.partitionBy("block_").orderBy(F.desc(id_col))
     heads = (
         dealt.withColumn("place_", F.row_number().over(inside))
-        .filter("place_ = 1 and block_ is not null")
+        .filter("place_ = 1")
         .select(F.col("block_").alias("next_block_"), F.struct(*columns).alias("head_"))
     )
-    following = _next_block(dealt.select("block_").filter("block_ is not null").distinct())
-    return (
+    following = _next_block(dealt.select("block_").distinct())
+    linked = (
         dealt.withColumn("next", F.lead(F.struct(*columns)).over(inside))
         .join(following.join(heads, "next_block_").select("block_", "head_"), "block_", "left")
         .withColumn("next", F.coalesce("next", "head_"))
         .drop("block_", "head_")
     )
+    return linked.unionByName(docs.filter(F.col(id_col).isNull()), allowMissingColumns=True)
 
 
 def edited_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
@@ -252,28 +267,24 @@ def edited_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_documents(spark, folder).select("doc_id", whole_text().alias("text"))
     size = F.length("text")
     third = F.floor(size / 3).cast("int")
-    edited = F.concat(
-        F.substring("text", F.lit(1), size - third),
-        F.substring(F.coalesce("next.text", F.lit("")), F.lit(1), third),
-    )
-    digests = (
-        add_next(docs, "doc_id", ["text"])
-        .select("doc_id", size.cast("long").alias("n_chars"), "text", edited.alias("edited"), "next.text")
-        .toDF("doc_id", "n_chars", "text", "edited", "next_text")
-    )
-    compared = bound(
-        F.struct(
-            paragraph_digests(F.col("text")).alias("own"),
-            paragraph_digests(F.col("edited")).alias("edited"),
-            paragraph_digests(F.coalesce("next_text", F.lit(""))).alias("next"),
-        ),
-        lambda d: F.struct(
-            fingerprint(d["own"]).alias("fingerprint"),
-            fingerprint(d["edited"]).alias("edited_fingerprint"),
-            likeness(d["own"], d["edited"]).alias("near_edited"),
-            likeness(d["own"], d["next"]).alias("near_next"),
-        ),
+    following = F.coalesce("next.text", F.lit(""))
+    edited = F.concat(F.substring("text", F.lit(1), size - third), F.substring(following, F.lit(1), third))
+    versions = add_next(docs, "doc_id", ["text"]).select(
+        "doc_id",
+        size.cast("long").alias("n_chars"),
+        F.sha2(edited.cast("binary"), 256).alias("edited_sha256"),
+        "text",
+        edited.alias("edited"),
+        following.alias("following"),
     )
-    return digests.select(
-        "doc_id", "n_chars", F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"), F.inline(F.array(compared))
+
+    def first_two(column: str, names: list[str]) -> list[Column]:
+        return [F.get(column, F.lit(place)).alias(name) for place, name in enumerate(names)]
+
+    return compare_versions(versions, "text", ["edited", "following"]).select(
+        "doc_id",
+        "n_chars",
+        "edited_sha256",
+        *first_two("fingerprints", ["fingerprint", "edited_fingerprint"]),
+        *first_two("likenesses", ["near_edited", "near_next"]),
     )
