@@ -11,8 +11,9 @@ Texts are compressed in independent blocks of ``BLOCK_BYTES``: in one go, a long
 text would soon match itself instead of the dictionaries, and both sizes would
 say nothing about its quality.
 
-Learning uses a sample of at most ``PER_CLASS`` documents per label, none longer
-than ``LONGEST_SAMPLE`` characters. Scoring reads every document whole.
+Learning uses a sample of at most ``PER_CLASS`` documents per label. Of a text longer
+than ``LONGEST_SAMPLE`` characters it uses blocks of ``BLOCK_BYTES`` characters, as many
+as fit that length, at even distances. Scoring reads every document whole.
 """
 
 from __future__ import annotations
@@ -51,6 +52,16 @@ def build_dictionary(texts: list[bytes]) -> bytes:
         return b"\n".join(texts)[-DICTIONARY_BYTES:]
 
 
+def sampled_text(text: Column) -> Column:
+    """A text for learning: whole, or blocks from all of it if it is long."""
+    blocks = LONGEST_SAMPLE // BLOCK_BYTES
+    starts = F.transform(
+        F.sequence(F.lit(0), F.lit(blocks - 1)), lambda i: F.floor(F.length(text) * i / blocks).cast("int") + 1
+    )
+    spread = F.array_join(F.transform(starts, lambda start: F.substring(text, start, F.lit(BLOCK_BYTES))), "")
+    return F.when(F.length(text) <= LONGEST_SAMPLE, text).otherwise(spread)
+
+
 class SizeDifference:
     """How much better a text compresses with the good than with the bad dictionary."""
 
@@ -106,20 +117,23 @@ def fit_quality_model(
     """Learn from labelled documents outside the held-out fifth.
 
     Without documents of both labels there is nothing to compare: the score is
-    then the share of good ones for every text, or one half without any label.
+    then the share of good ones for every text, or one half without any label. Of
+    several texts or labels under one id, one is used.
     """
     usable = labels.filter(F.col("quality").isin(0, 1) & F.col(id_col).isNotNull() & ~held_out(id_col))
     totals = {r[0]: r[1] for r in usable.groupBy("quality").count().collect()}
     order = F.xxhash64(id_col)
     chosen = [
-        usable.filter(F.col("quality") == label).orderBy(order, id_col).limit(PER_CLASS)
+        usable.filter(F.col("quality") == label).select(id_col, "quality").distinct().orderBy(order, id_col).limit(PER_CLASS)
         for label in (0, 1)
     ]
     # At most PER_CLASS ids per label are broadcast.
     sample = (
         docs.select(id_col, whole_text(text_col).alias("text"))
-        .filter(F.length("text").between(1, LONGEST_SAMPLE))
-        .join(F.broadcast(chosen[0].unionByName(chosen[1]).select(id_col, "quality")), id_col)
+        .filter(F.length("text") > 0)
+        .join(F.broadcast(chosen[0].unionByName(chosen[1])), id_col)
+        .groupBy(id_col, "quality")
+        .agg(F.min(sampled_text(F.col("text"))).alias("text"))
         .orderBy(order, id_col)
         .select("quality", "text")
         .collect()
@@ -139,7 +153,11 @@ def fit_quality_model(
 
 
 def score_quality(docs: DataFrame, model: QualityModel, text_col: str = "text") -> DataFrame:
-    """All columns, then ``quality_score`` between 0 and 1; a NULL text is an empty one."""
+    """All columns, then ``quality_score`` between 0 and 1; a NULL text is an empty one.
+
+    A column that already has this name is replaced.
+    """
+    docs = docs.drop("quality_score")
     place = docs.columns.index(text_col)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

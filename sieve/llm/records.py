@@ -91,8 +91,9 @@ class RecordFile(WriterCommitMessage, InputPartition):
 
 
 class RecordWriter(DataSourceArrowWriter):
-    def __init__(self, path: str):
+    def __init__(self, path: str, overwrite: bool = False):
         self.path = path
+        self.overwrite = overwrite
 
     def write(self, iterator: Iterator[pa.RecordBatch]) -> RecordFile:
         """Write one partition's (id, little-endian 32-bit ids) rows in their order."""
@@ -115,13 +116,19 @@ class RecordWriter(DataSourceArrowWriter):
         return RecordFile(position, name, len(offsets), tokens)
 
     def commit(self, messages: list[RecordFile | None]) -> None:
-        """List the files in order, each with the number of token ids before it."""
-        listing, start = [], 0
-        for file in sorted((m for m in messages if m), key=lambda m: m.position):
-            listing.append(vars(file) | {"start": start})
-            start += file.tokens
+        """List the files in order, each with the number of token ids before it.
+
+        New files follow those already listed, or replace them when overwriting.
+        """
         files, folder = pafs.FileSystem.from_uri(self.path)
         files.create_dir(folder, recursive=True)
+        listed = files.get_file_info(f"{folder}/{LISTING}").type == pafs.FileType.File
+        earlier = list_files(self.path) if listed and not self.overwrite else []
+        listing = [vars(file) for file in earlier]
+        start = sum(file.tokens for file in earlier)
+        for file in sorted((m for m in messages if m), key=lambda m: m.position):
+            listing.append(vars(file) | {"position": len(listing), "start": start})
+            start += file.tokens
         with files.open_output_stream(f"{folder}/{LISTING}") as out:
             out.write(json.dumps(listing).encode())
 
@@ -181,7 +188,7 @@ class TokenRecords(DataSource):
         return RecordReader(self.options["path"])
 
     def writer(self, schema, overwrite: bool) -> RecordWriter:
-        return RecordWriter(self.options["path"])
+        return RecordWriter(self.options["path"], overwrite)
 
 
 def list_files(path: str) -> list[RecordFile]:
@@ -226,6 +233,8 @@ def write_records(
 ) -> None:
     """Write all documents as token records in ascending order of their ids.
 
+    A table that is already there is continued.
+
     A NULL text is an empty one, of which only the end id is written; rows
     without an id come first; repeated rows are written as often as they occur.
     """

@@ -35,6 +35,9 @@ from sieve.llm.documents import read_documents, store, store_for_join, whole_tex
 BYTES = 8
 HASH_SEED = 42
 BLOCK = 32_768
+# Each gives up to 70 postings, so few of them fill a task.
+PRINTS_PER_TASK = 10_000
+MOST_TASKS = 10_000
 # Of lists with two or more entries; three numbers each.
 MOST_BROADCAST_LISTS = 500_000
 
@@ -57,26 +60,30 @@ def fingerprint_of(text: str, shingle_words: int) -> int:
 
 
 def add_fingerprint(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 4
+    docs: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    shingle_words: int = 4,
+    columns: list[str] | None = None,
 ) -> DataFrame:
-    """``id_col`` and ``fingerprint`` (a signed long holding the 64 bits) per row.
+    """``columns`` (the id if none are named) and ``fingerprint`` per row.
 
-    A NULL text counts as an empty one, whose fingerprint is 0.
+    The fingerprint is a signed long holding the 64 bits. A NULL text counts as an
+    empty one, whose fingerprint is 0.
     """
+    columns = columns or [id_col]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values = np.array(
-                [fingerprint_of(t, shingle_words) for t in batch.column(1).to_pylist()],
-                dtype=np.uint64,
-            )
+            *kept, texts = batch.columns
+            values = np.array([fingerprint_of(t, shingle_words) for t in texts.to_pylist()], dtype=np.uint64)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(values.view(np.int64))], names=[id_col, "fingerprint"]
+                [*kept, pa.array(values.view(np.int64))], names=[*columns, "fingerprint"]
             )
 
-    id_type = docs.schema[id_col].dataType.simpleString()
-    return docs.select(id_col, whole_text(text_col).alias("text")).mapInArrow(
-        run, f"`{id_col}` {id_type}, fingerprint bigint"
+    fields = "".join(f"`{c}` {docs.schema[c].dataType.simpleString()}, " for c in columns)
+    return docs.select(*[F.col(f"`{c}`") for c in columns], whole_text(text_col).alias("text_")).mapInArrow(
+        run, f"{fields}fingerprint bigint"
     )
 
 
@@ -156,7 +163,8 @@ def link_fingerprints(
     if not 0 < max_bits < BYTES or max_bits % 2:
         raise ValueError("max_bits must be 2, 4 or 6")
     minimum = BYTES - max_bits
-    postings = _postings(prints, minimum)
+    tasks = min(prints.count() // PRINTS_PER_TASK + 1, MOST_TASKS)
+    postings = _postings(prints.repartition(tasks, "fingerprint"), minimum)
     # Lists are counted before they are gathered, so a long one never fills a task.
     lengths = store_for_join(
         postings.groupBy("mask", "shared").agg(F.count(F.lit(1)).alias("entries")).filter("entries > 1"),
@@ -232,6 +240,11 @@ def near_duplicate_groups(
     any other. A NULL id keeps its row but never names a component unless all
     ids of the component are NULL. An empty table gives an empty result.
     """
+    return _grouped(docs, id_col, text_col, shingle_words, max_bits).select(id_col, "fingerprint", "component_id")
+
+
+def _grouped(docs: DataFrame, id_col: str, text_col: str, shingle_words: int, max_bits: int) -> DataFrame:
+    """The columns of ``near_duplicate_groups``, and ``root``, which only one component has."""
     prints = store(add_fingerprint(docs, id_col, text_col, shingle_words), "fingerprints")
     classes = store(prints.groupBy("fingerprint").agg(F.min(id_col).alias("class_id")), "classes")
     roots = connected_components(link_fingerprints(classes.select("fingerprint"), max_bits))
@@ -239,8 +252,8 @@ def near_duplicate_groups(
         roots.select(F.col("node").alias("fingerprint"), "root"), "fingerprint", "left"
     ).withColumn("root", F.coalesce("root", "fingerprint"))
     lowest = rooted.groupBy("root").agg(F.min("class_id").alias("component_id"))
-    members = rooted.join(lowest, "root").select("fingerprint", "component_id")
-    return prints.join(members, "fingerprint").select(id_col, "fingerprint", "component_id")
+    members = rooted.join(lowest, "root").select("fingerprint", "root", "component_id")
+    return prints.join(members, "fingerprint").select(id_col, "fingerprint", "root", "component_id")
 
 
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
@@ -260,12 +273,23 @@ def drop_near_duplicates(
     shingle_words: int = 4,
     max_bits: int = 4,
 ) -> DataFrame:
-    """Keep the document with the smallest id of every near-duplicate group.
+    """Keep one document of every near-duplicate group: the one with the smallest id.
 
-    Of rows that repeat an id one stays; rows without an id always stay, since
-    no group can name them.
+    Different texts under one id are told apart by their fingerprints, and so are rows
+    without an id, which stay only where no other row of the group has one.
     """
-    groups = near_duplicate_groups(docs, id_col, text_col, shingle_words, max_bits)
-    stay = groups.filter(F.col(id_col) == F.col("component_id")).select(id_col).distinct()
-    named = docs.join(stay, id_col, "left_semi").dropDuplicates([id_col])
-    return named.unionByName(docs.filter(F.col(id_col).isNull()))
+    groups = store(_grouped(docs, id_col, text_col, shingle_words, max_bits), "groups")
+    first = F.min(F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"), "fingerprint"))
+    chosen = groups.groupBy("root").agg(first.alias("first")).select("first.id", "first.fingerprint")
+    unclear = groups.groupBy(id_col).agg(F.count(F.lit(1)).alias("rows")).filter(F.col(id_col).isNull() | (F.col("rows") > 1))
+    unclear = store(unclear.select(F.col(id_col).alias("id")), "unclear_ids")
+    same_id = docs[id_col].eqNullSafe(unclear["id"])
+    # Rows whose id names them need no fingerprint to be found again.
+    named = docs.join(unclear, same_id, "left_anti")
+    kept = named.join(chosen, named[id_col] == chosen["id"], "left_semi")
+    if unclear.isEmpty():
+        return kept
+    others = add_fingerprint(docs.join(unclear, same_id, "left_semi"), id_col, text_col, shingle_words, docs.columns)
+    same_row = others[id_col].eqNullSafe(chosen["id"]) & (others["fingerprint"] == chosen["fingerprint"])
+    told_apart = others.join(chosen, same_row, "left_semi").dropDuplicates([id_col, "fingerprint"])
+    return kept.unionByName(told_apart.drop("fingerprint"))

@@ -105,7 +105,7 @@ def library_encoder(vocabulary: str) -> UnitEncoder:
 def text_blocks(batch: pa.RecordBatch, text_index: int) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
     """Slices of a batch holding about ``TEXT_BLOCK`` bytes of text each."""
     column = batch.column(text_index)
-    lengths = pc.binary_length(column).to_numpy(zero_copy_only=False)
+    lengths = pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False)
     ends = np.cumsum(lengths, dtype=np.int64)
     start = 0
     while start < len(column):
