@@ -19,6 +19,8 @@ from sieve.llm.quality import ACCEPTED_FROM, fit_quality_model, score_quality
 from sieve.llm.simhash import drop_near_duplicates
 from sieve.llm.tokens import vocabulary_file
 
+ROW_KEY = "row_key_"
+
 
 def classify_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
@@ -28,9 +30,14 @@ def classify_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that pass the quality rules; of a repeated id, all rows or none."""
-    rejected = judge_quality(docs).filter("not kept").select("doc_id").distinct()
-    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
+    """Documents that pass the quality rules.
+
+    Verdicts are found again by id and text, so rows without an id and different
+    texts under one id are judged each for itself.
+    """
+    keyed = docs.withColumn(ROW_KEY, F.struct("doc_id", F.xxhash64("text")))
+    rejected = judge_quality(keyed, ROW_KEY).filter("not kept").select(ROW_KEY).distinct()
+    return keyed.join(rejected, ROW_KEY, "left_anti").select(docs.columns)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
