@@ -12,8 +12,8 @@ text would soon match itself instead of the dictionaries, and both sizes would
 say nothing about its quality.
 
 Learning uses a sample of at most ``PER_CLASS`` documents per label. Of a text longer
-than ``LONGEST_SAMPLE`` characters it uses blocks of ``BLOCK_BYTES`` characters, as many
-as fit that length, at even distances. Scoring reads every document whole.
+than ``LONGEST_SAMPLE`` characters it uses ``SPREAD_BLOCKS`` blocks at even distances: a
+few long texts would otherwise fill a dictionary. Scoring reads every document whole.
 """
 
 from __future__ import annotations
@@ -32,6 +32,7 @@ from sieve.llm.tokens import text_blocks
 
 PER_CLASS = 4_000
 LONGEST_SAMPLE = 32_768
+SPREAD_BLOCKS = 4
 DICTIONARY_BYTES = 112_640
 LEVEL = 3
 BLOCK_BYTES = 2_048
@@ -54,9 +55,8 @@ def build_dictionary(texts: list[bytes]) -> bytes:
 
 def sampled_text(text: Column) -> Column:
     """A text for learning: whole, or blocks from all of it if it is long."""
-    blocks = LONGEST_SAMPLE // BLOCK_BYTES
     starts = F.transform(
-        F.sequence(F.lit(0), F.lit(blocks - 1)), lambda i: F.floor(F.length(text) * i / blocks).cast("int") + 1
+        F.sequence(F.lit(0), F.lit(SPREAD_BLOCKS - 1)), lambda i: F.floor(F.length(text) * i / SPREAD_BLOCKS).cast("int") + 1
     )
     spread = F.array_join(F.transform(starts, lambda start: F.substring(text, start, F.lit(BLOCK_BYTES))), "")
     return F.when(F.length(text) <= LONGEST_SAMPLE, text).otherwise(spread)
