@@ -5,10 +5,9 @@ from __future__ import annotations
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 
 import corpus_pipeline
-from sieve.llm import bpe, licenses, outliers, packing, personal, quality, records, secrets, simhash
+from sieve.llm import outliers, packing, personal, quality, records, secrets, simhash
 from sieve.llm.tokens import vocabulary_file
 from sieve.session import new_workspace
 from tests.llm.odd_rows import odd_documents, odd_texts, sentence
@@ -82,3 +81,11 @@ def test_empty_tables_give_empty_results(spark):
     file = vocabulary_file("byte_bpe_50k.json")
     for result in (outliers.judge_quality(empty), simhash.near_duplicate_groups(empty), packing.pack_documents(empty, file)):
         assert result.count() == 0
+
+
+def test_repeated_token_beginnings_take_linear_time(spark):
+    # Made-up tokens: a run of beginnings before one, and a long run without any.
+    token = "eyJ" * 3 + "hbGciOi1.eyJzdWIiOi12.c2lnbmF0dXJl"
+    rows = [(1, token, "s"), (2, "eyJ" * 200_000, "s")]
+    found = {r.doc_id: [tuple(s)[:3] for s in r.spans] for r in secrets.find_secrets(odd_documents(spark, rows)).collect()}
+    assert ("web_token", 0, len(token)) in found[1] and not any(kind == "web_token" for kind, *_ in found[2])
