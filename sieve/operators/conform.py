@@ -54,7 +54,9 @@ def file_name_column() -> Column:
 
     A batch is a Parquet file, or a folder of part files with such a name.
     """
-    return F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+\.parquet)(/[^/]+)?$", 1)
+    ends = F.substring_index(F.col("_metadata.file_path"), "/", -2)
+    folder = F.substring_index(ends, "/", 1)
+    return F.when(folder.endswith(".parquet"), folder).otherwise(F.substring_index(ends, "/", -1))
 
 
 def add_lineage(

@@ -14,6 +14,9 @@ from __future__ import annotations
 
 import datetime as _dt
 from collections.abc import Sequence
+from dataclasses import replace
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -117,11 +120,22 @@ def trip_rules(
     ]
 
 
+def month_runs(months: Sequence[str]) -> list[tuple[str, str]]:
+    """Start and end of every unbroken run of ``YYYY-MM`` months."""
+    numbers = sorted({int(m[:4]) * 12 + int(m[5:]) - 1 for m in months})
+    starts = [n for n in numbers if n - 1 not in numbers]
+    ends = [n + 1 for n in numbers if n + 1 not in numbers]
+    first_day = "{:04d}-{:02d}-01 00:00:00".format
+    return [(first_day(a // 12, a % 12 + 1), first_day(b // 12, b % 12 + 1)) for a, b in zip(starts, ends)]
+
+
 def rules_for(months: Sequence[str], **limits: object) -> list[Rule]:
-    """The trip rules with a period that spans these ``YYYY-MM`` batch months."""
-    year, month = map(int, max(months).split("-"))
-    end = f"{year + month // 12}-{month % 12 + 1:02d}-01 00:00:00"
-    return trip_rules(f"{min(months)}-01 00:00:00", end, **limits)
+    """The trip rules with a period of exactly these ``YYYY-MM`` batch months."""
+    name = "pickup_within_period"
+    rules = trip_rules(**limits)
+    periods = [R.in_period(name, "pickup_ts", start, end) for start, end in month_runs(months)]
+    chosen = reduce(or_, (period.predicate for period in periods))
+    return [replace(rule, predicate=chosen) if rule.name == name else rule for rule in rules]
 
 
 def rule_by_name(name: str, rules: Sequence[Rule] | None = None) -> Rule:

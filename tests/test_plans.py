@@ -30,8 +30,14 @@ def test_scan_reads_only_needed_columns(spark, small_dir):
 
 
 def test_pickup_range_reaches_the_scan(spark, small_dir):
-    plan = _plan(TR.hourly_raw(spark, small_dir))
-    assert "PushedFilters: [IsNotNull(tpep_pickup_datetime)" in plan
+    spark.conf.set("spark.sql.maxMetadataStringLength", "5000")  # plans cut long filters off
+    try:
+        plan = _plan(TR.hourly_raw(spark, small_dir))
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    scans = plan.count("FileScan parquet")
+    assert scans == plan.count("GreaterThanOrEqual(tpep_pickup_datetime,2023-05-01")
+    assert scans == plan.count("LessThan(tpep_pickup_datetime,2023-06-01")
 
 
 def test_null_rule_is_pushed_into_the_scan(spark, small_dir):

@@ -30,3 +30,13 @@ def test_changes_lead_from_one_version_to_the_next(spark, small_dir):
     )
     assert removed == before - after and added == after - before
     assert removed and added and len(changes) == len(removed) + len(added)
+
+
+def test_months_left_out_are_outside_the_period(spark):
+    from sieve.plans import trips as T
+
+    assert T.month_runs(["2023-02", "2022-12", "2023-01"]) == [("2022-12-01 00:00:00", "2023-03-01 00:00:00")]
+    rule = T.rule_by_name("pickup_within_period", T.rules_for(["2023-01", "2023-03"]))
+    times = ["2022-12-31 23:59:59", "2023-01-01 00:00:00", "2023-02-10 00:00:00", "2023-03-31 23:59:59", "2023-04-01 00:00:00"]
+    rows = spark.createDataFrame([(t,) for t in times], "t string").selectExpr("cast(t as timestamp) pickup_ts")
+    assert [r[0] for r in rows.select(rule.predicate).collect()] == [False, True, False, True, False]
