@@ -46,8 +46,9 @@ class UnitEncoder(dict):
     units are remembered; the memory is emptied when it is full.
     """
 
-    def __init__(self, encode_unit: Callable[[str], list[int]]):
+    def __init__(self, encode_unit: Callable[[str], list[int]], lower_case: bool = False):
         self.encode_unit = encode_unit
+        self.lower_case = lower_case
 
     def __missing__(self, unit: str) -> bytes:
         if parts := WORD_AND_MARKS.fullmatch(unit):
@@ -61,6 +62,9 @@ class UnitEncoder(dict):
     def encode(self, texts: list[str]) -> list[bytes]:
         if len(self) > CACHED_UNITS:
             self.clear()
+        if self.lower_case:
+            # The tokenizer ignores case; ASCII letters are folded here, so that fewer units differ.
+            texts = [t.encode("utf-8", "surrogatepass").lower().decode("utf-8", "surrogatepass") for t in texts]
         return [b"".join(map(self.__getitem__, split_units(text))) for text in texts]
 
 
@@ -99,7 +103,7 @@ def library_encoder(vocabulary: str) -> UnitEncoder:
         start = space if len(word) < len(unit) else ""
         return [token.id for token in model.tokenize(start + (word.lower() if lower_case else word))]
 
-    return UnitEncoder(encode_unit)
+    return UnitEncoder(encode_unit, lower_case)
 
 
 def text_blocks(batch: pa.RecordBatch, text_index: int) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
