@@ -64,6 +64,7 @@ JOBS = {
     "replay_quarantine": B.replay_quarantine,
     "rule_effect_on_amount": RE.rule_effect_on_amount,
     "profile_batches": A.profile_batches,
+    "batch_value_drift": A.batch_value_drift,
     "daily_quality": Q.daily_quality,
     "quality_history": Q.quality_history,
     "history_runs": Q.history_runs,

@@ -15,6 +15,7 @@ from sieve.plans import trips as T
 from sieve.plans.layers import TripLake
 from sieve.session import prepare_session
 from sieve.sources.batches import batch_paths
+from sieve.sources.drift import value_drift
 from sieve.sources.profiles import profile_files
 
 COMPONENTS = [
@@ -113,3 +114,39 @@ def profile_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every column of every batch as delivered, to choose quality rules and limits by."""
     prepare_session(spark)
     return profile_files(spark, batch_paths(data_dir, T.BATCH_NAMING, T.MONTHS))
+
+
+def batch_value_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each month's delivered values moved from the month before."""
+    prepare_session(spark)
+    return value_drift(spark, batch_paths(data_dir, T.BATCH_NAMING, T.MONTHS))
+
+
+# The numeric columns that every batch delivers.
+NUMERIC_COLUMNS = [
+    "vendorid", "passenger_count", "trip_distance", "ratecodeid", "pulocationid", "dolocationid", "payment_type",
+    "total_amount", *COMPONENTS,
+]
+
+
+def _drift_sql(earlier: str, later: str, column: str) -> str:
+    tables = [f"yellow_trips_{month.replace('-', '_')}" for month in (earlier, later)]
+    return f"""
+SELECT '{tables[1]}.parquet' AS _source_file, '{column}' AS column_name,
+  round(max(abs(l / nullif(ln, 0) - e / nullif(en, 0))) FILTER (v IS NOT NULL), 6) AS distance,
+  round(100.0 * max(l_null) / max(l_all) - 100.0 * max(e_null) / max(e_all), 4) AS null_change
+FROM (
+  SELECT v, sum(l) FILTER (v IS NOT NULL) OVER (ORDER BY v NULLS LAST) AS l,
+    sum(e) FILTER (v IS NOT NULL) OVER (ORDER BY v NULLS LAST) AS e,
+    sum(l) FILTER (v IS NOT NULL) OVER () AS ln, sum(e) FILTER (v IS NOT NULL) OVER () AS en, sum(l) OVER () AS l_all,
+    sum(e) OVER () AS e_all, coalesce(sum(l) FILTER (v IS NULL) OVER (), 0) AS l_null,
+    coalesce(sum(e) FILTER (v IS NULL) OVER (), 0) AS e_null
+  FROM (SELECT v, sum(l)::DOUBLE AS l, sum(e)::DOUBLE AS e FROM (
+    SELECT {column}::DOUBLE AS v, 1 AS l, 0 AS e FROM {tables[1]}
+    UNION ALL SELECT {column}::DOUBLE, 0, 1 FROM {tables[0]}) GROUP BY v)
+)"""
+
+
+BATCH_VALUE_DRIFT_SQL = " UNION ALL ".join(
+    _drift_sql(earlier, later, column) for earlier, later in zip(T.MONTHS, T.MONTHS[1:]) for column in NUMERIC_COLUMNS
+)

@@ -16,6 +16,7 @@ from sieve.plans import layers as L
 from sieve.plans import quality_reports as Q
 from sieve.plans import rule_effects as RE
 from sieve.plans import table_gates as G
+from sieve.plans import trip_audits as A
 from sieve.plans import trip_reports as TR
 from tests.conftest import duck_connection
 from tests.helpers import as_bag, as_list
@@ -49,6 +50,7 @@ CASES = [
     ("reconcile_layers", Q.reconcile_layers, Q.RECONCILE_LAYERS_SQL, None),
     ("reconcile_by_month", LA.reconcile_by_month, LA.RECONCILE_BY_MONTH_SQL, ORDERED),
     ("rule_effect_on_amount", RE.rule_effect_on_amount, RE.RULE_EFFECT_ON_AMOUNT_SQL, ORDERED),
+    ("batch_value_drift", A.batch_value_drift, A.BATCH_VALUE_DRIFT_SQL, None),
     ("daily_quality", Q.daily_quality, Q.DAILY_QUALITY_SQL, ORDERED),
     ("history_runs", Q.history_runs, Q.HISTORY_RUNS_SQL, ORDERED),
     ("quality_history", Q.quality_history, Q.QUALITY_HISTORY_SQL, ORDERED),
@@ -94,7 +96,7 @@ ODD_CASES = [c for c in CASES if c[0] in {
     "cross_batch_duplicates", "late_rows_by_source", "quality_history", "quality_trend",
     "failure_reason_combinations", "lineitem_quality_gate", "orders_quality_gate", "reconcile_layers",
     "reconcile_by_month", "history_runs", "zone_quality", "daily_quality",
-    "rule_effect_on_amount",
+    "rule_effect_on_amount", "batch_value_drift",
 }]
 
 
