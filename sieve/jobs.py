@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from sieve.plans import batch_lake as B
+from sieve.plans import failure_causes as FC
 from sieve.plans import layer_audits as LA
 from sieve.plans import layers as L
 from sieve.plans import quality_reports as Q
@@ -63,6 +64,7 @@ JOBS = {
     "reconcile_by_month": LA.reconcile_by_month,
     "replay_quarantine": B.replay_quarantine,
     "rule_effect_on_amount": RE.rule_effect_on_amount,
+    "explain_failures": FC.explain_failures,
     "profile_batches": A.profile_batches,
     "batch_value_drift": A.batch_value_drift,
     "daily_quality": Q.daily_quality,
