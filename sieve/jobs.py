@@ -63,6 +63,7 @@ JOBS = {
     "reconcile_layers": Q.reconcile_layers,
     "reconcile_by_month": LA.reconcile_by_month,
     "replay_quarantine": B.replay_quarantine,
+    "widen_stored_layers": B.widen_stored_layers,
     "rule_effect_on_amount": RE.rule_effect_on_amount,
     "explain_failures": FC.explain_failures,
     "profile_batches": A.profile_batches,

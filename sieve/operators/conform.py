@@ -18,11 +18,15 @@ INGESTION_TS = "_ingestion_ts"
 
 @dataclass(frozen=True)
 class Field:
-    """A conformed column: the source name it comes from and its target type."""
+    """A conformed column: the source name it comes from and its target type.
+
+    An optional column is NULL in batches that do not deliver it.
+    """
 
     source: str
     target: str
     type: str
+    optional: bool = False
 
 
 def conform_schema(df: DataFrame, contract: Sequence[Field], try_cast: bool = False) -> DataFrame:
@@ -42,6 +46,9 @@ def _conformed_columns(df: DataFrame, contract: Sequence[Field], try_cast: bool)
     cols = []
     for field in contract:
         actual = by_lower.get(field.source.lower())
+        if actual is None and field.optional:
+            cols.append(F.lit(None).cast(field.type).alias(field.target))
+            continue
         if actual is None:
             raise ValueError(f"batch has no column {field.source!r}; it has {sorted(by_lower.values())}")
         src = F.col(f"`{actual}`")

@@ -15,15 +15,16 @@ from __future__ import annotations
 
 import datetime as _dt
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import reduce
-from operator import and_
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as TT
 
 from sieve.functions.rules import Rule
-from sieve.operators.conform import INGESTION_TS, SOURCE_FILE
+from sieve.operators.conform import INGESTION_TS, SOURCE_FILE, Field
 from sieve.operators.flagging import FAILED_RULES, IS_VALID
 from sieve.operators.metrics import time_features
 from sieve.operators.scoring import percent
@@ -44,7 +45,9 @@ SILVER_SCHEMA = TT.StructType(
         TT.StructField("trip_duration_min", TT.DoubleType()),
     ]
 )
-CHANGE_SCHEMA = TT.StructType([*CORE_FIELDS, TT.StructField("delivered", TT.BooleanType())])
+CHANGE_SCHEMA = TT.StructType(
+    [*CORE_FIELDS, TT.StructField("delivered", TT.BooleanType()), TT.StructField("lowered", TT.BooleanType())]
+)
 VERDICT_SCHEMA = TT.StructType(
     [
         TT.StructField(SOURCE_FILE, TT.StringType()),
@@ -78,24 +81,44 @@ class BatchLake:
 
     ``rules`` must stay the same between runs, unless ``replay_quarantine`` has
     changed them.
+
+    ``carried`` names further source columns that all layers keep. They do not tell
+    trips apart: silver and gold hold the largest value among a trip's rows, NaN being
+    larger than every number. A stored lake gains a column when it is opened with it;
+    rows stored before then have NULL there, and their batches are not read again. From
+    then on the lake must be opened with that column.
     """
 
-    def __init__(self, spark: SparkSession, location: str, rules: Sequence[Rule] | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        rules: Sequence[Rule] | None = None,
+        carried: Sequence[Field] = (),
+    ):
         prepare_session(spark)
         self.spark = spark
         self.rules = rules or T.trip_rules()
+        self.contract = [*T.TRIP_CONTRACT, *[replace(field, optional=True) for field in carried]]
+        self.carried = [field.target for field in carried]
         month = F.date_format("pickup_ts", "yyyy-MM")
 
         def table(name: str, schema: TT.StructType, partition: Column) -> PartitionedTable:
             return PartitionedTable(spark, f"{location.rstrip('/')}/{name}", schema, partition)
 
-        self.bronze = table("bronze", BRONZE_SCHEMA, F.col(SOURCE_FILE))
-        self.quarantine = table("quarantine", QUARANTINE_SCHEMA, F.col(SOURCE_FILE))
-        self.silver = table("silver", SILVER_SCHEMA, month)
-        self.gold = table("gold", SILVER_SCHEMA, month)
+        def widened(schema: TT.StructType) -> TT.StructType:
+            wide = TT.StructType(list(schema.fields))
+            for field in carried:
+                wide.add(field.target, field.type)
+            return wide
+
+        self.bronze = table("bronze", widened(BRONZE_SCHEMA), F.col(SOURCE_FILE))
+        self.quarantine = table("quarantine", widened(QUARANTINE_SCHEMA), F.col(SOURCE_FILE))
+        self.silver = table("silver", widened(SILVER_SCHEMA), month)
+        self.gold = table("gold", widened(SILVER_SCHEMA), month)
         self.verdicts = table("verdicts", VERDICT_SCHEMA, F.col(SOURCE_FILE))
         # Trips that a step adds or removes; never committed, read by that step alone.
-        self.changes = table("changes", CHANGE_SCHEMA, month)
+        self.changes = table("changes", widened(CHANGE_SCHEMA), month)
 
     @classmethod
     def fresh(cls, spark: SparkSession, label: str) -> "BatchLake":
@@ -118,7 +141,8 @@ class BatchLake:
         batch's verdict is kept in ``verdicts``. Returns the names of the loaded batches.
         """
         names = [T.BATCH_NAMING.file_name(month) for month in months]
-        return self.replace_batches(T.bronze(self.spark, data_dir, months, ingestion_ts or run_start()), names, most_failed_pct)
+        rows = T.bronze(self.spark, data_dir, months, ingestion_ts or run_start(), contract=self.contract)
+        return self.replace_batches(rows, names, most_failed_pct)
 
     def replace_batches(
         self, rows: DataFrame, names: Sequence[str], most_failed_pct: float | None = None
@@ -128,8 +152,8 @@ class BatchLake:
         accepted = self._judge(load, names, most_failed_pct)
         if accepted:
             delivered = T.flagged(self.bronze.read_load(load, accepted), self.rules)
-            self.quarantine.replace(T.quarantine(delivered), accepted)
-            self._carry(T.valid(delivered), accepted)
+            self.quarantine.replace(delivered.filter(~F.col(IS_VALID)), accepted)
+            self._carry(self._valid(delivered), accepted)
             self.bronze.commit(load, accepted)
         return accepted
 
@@ -150,38 +174,64 @@ class BatchLake:
         rejected = {r[0] for r in self.verdicts.read(names).filter("held").select(SOURCE_FILE).collect()}
         return [name for name in names if name not in rejected]
 
+    def _valid(self, flagged: DataFrame) -> DataFrame:
+        """Valid rows with their carried values, copies kept."""
+        return flagged.filter(IS_VALID).select(*T.CORE, *self.carried)
+
+    def _trips(self, rows: DataFrame) -> DataFrame:
+        """Each trip once, with the largest of its carried values."""
+        largest = [F.max(name).alias(name) for name in self.carried]
+        return rows.groupBy(*T.CORE).agg(*largest) if largest else rows.distinct()
+
     def _carry(self, valid: DataFrame, batches: Sequence[str]) -> None:
         """Bring silver and gold in line with the new valid rows of these batches."""
-        before = T.valid(T.flagged(self.bronze.read(batches), self.rules))
-        changed = (
+        before = self._valid(T.flagged(self.bronze.read(batches), self.rules))
+        now = F.col("now")
+        trips = (
             before.withColumn("now", F.lit(False))
             .unionByName(valid.withColumn("now", F.lit(True)))
             .groupBy(*T.CORE)
-            .agg(F.bool_or(~F.col("now")).alias("was"), F.bool_or("now").alias("delivered"))
-            .filter("was != delivered")
+            .agg(
+                F.bool_or(~now).alias("was"),
+                F.bool_or(now).alias("delivered"),
+                *[F.max(F.when(now, F.col(name))).alias(name) for name in self.carried],
+                *[F.max(F.when(~now, F.col(name))).alias(f"old_{name}") for name in self.carried],
+            )
         )
-        load = self.changes.stage(changed)
+        falls, rises = [F.col("was") & ~F.col("delivered")], [~F.col("was")]
+        for new, old in ((F.col(name), F.col(f"old_{name}")) for name in self.carried):
+            falls.append(old.isNotNull() & (new.isNull() | (new < old)))
+            rises.append(new.isNotNull() & (old.isNull() | (new > old)))
+        lowered = F.coalesce(reduce(or_, falls), F.lit(False))
+        load = self.changes.stage(trips.withColumn("lowered", lowered).filter(F.col("lowered") | reduce(or_, rises)))
         months = self.changes.load_partitions(load)
         if not months:
             return
         changes = self.changes.read_load(load)
-        withdrawn = changes.filter("not delivered").select(*T.CORE)
+        # What these batches no longer deliver may still stand in others. Such trips
+        # are few, so the rows of other batches stay where they are.
+        withdrawn = changes.filter("lowered").select(*T.CORE)
         others = self.bronze.read([name for name in self.bronze.partitions() if name not in batches])
-        elsewhere = T.valid(T.flagged(within_months(others, months), self.rules))
-        # Few trips are withdrawn, so the rows of other batches stay where they are.
-        kept = elsewhere.join(withdrawn, same_trip(elsewhere, withdrawn), "left_semi").distinct()
-        gone = withdrawn.join(kept, same_trip(withdrawn, kept), "left_anti")
+        elsewhere = self._valid(T.flagged(within_months(others, months), self.rules))
+        kept = elsewhere.join(withdrawn, same_trip(elsewhere, withdrawn), "left_semi")
         silver = self.silver.read(months)
-        self._publish(
-            silver.join(gone, same_trip(silver, gone), "left_anti"), changes.filter("delivered").select(*T.CORE), months
-        )
+        unchanged = silver.join(withdrawn, same_trip(silver, withdrawn), "left_anti")
+        delivered = changes.filter("delivered").select(*T.CORE, *self.carried)
+        self._publish(unchanged, kept.unionByName(delivered), months)
 
     def _publish(self, silver: DataFrame, added: DataFrame, months: Sequence[str]) -> None:
-        """Replace these months by ``silver`` and the added trips that it lacks."""
-        new = added.join(silver, same_trip(added, silver), "left_anti")
-        features = time_features(new, "pickup_ts", "dropoff_ts").select(*T.SILVER_COLUMNS)
-        self.silver.replace(silver.unionByName(features), months)
-        self.gold.replace(T.gold_layout(T.gold(self.silver.read(months))), months)
+        """Replace these months by the trips of ``silver`` and the added ones."""
+        trips = self._trips(silver.select(*T.CORE, *self.carried).unionByName(added))
+        self.silver.replace(self._with_times(trips), months)
+        self.gold.replace(T.gold_layout(self.silver.read(months)), months)
+
+    def _with_times(self, trips: DataFrame) -> DataFrame:
+        return time_features(trips, "pickup_ts", "dropoff_ts").select(*T.SILVER_COLUMNS, *self.carried)
+
+    def publish_view(self, name: str) -> DataFrame:
+        """Show gold as it is now to this session's SQL, replacing a view of that name."""
+        self.gold.read().createOrReplaceTempView(name)
+        return self.spark.table(name)
 
     # rules -------------------------------------------------------------------------
 
@@ -196,9 +246,10 @@ class BatchLake:
         reasons = "first_reasons_"
         stored = self.quarantine.read().withColumnRenamed(FAILED_RULES, reasons)
         judged = T.flagged(stored, rules)
-        load = self.changes.stage(T.valid(judged).distinct().withColumn("delivered", F.lit(True)))
+        passing = self._trips(self._valid(judged))
+        load = self.changes.stage(passing.withColumns({"delivered": F.lit(True), "lowered": F.lit(False)}))
         months = self.changes.load_partitions(load)
-        released = self.changes.read_load(load).select(*T.CORE)
+        released = self.changes.read_load(load).select(*T.CORE, *self.carried)
         if months:
             self._publish(self.silver.read(months), released, months)
             batches = [r[0] for r in judged.filter(IS_VALID).select(SOURCE_FILE).distinct().collect()]
@@ -207,7 +258,7 @@ class BatchLake:
                 remaining.drop(FAILED_RULES).withColumnRenamed(reasons, FAILED_RULES), batches
             )
         self.rules = rules
-        return time_features(released, "pickup_ts", "dropoff_ts").select(*T.SILVER_COLUMNS)
+        return self._with_times(released)
 
 
 def relaxed_rules() -> list[Rule]:
@@ -222,6 +273,32 @@ def replay_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.replay_quarantine(relaxed_rules())
 
 
+CONGESTION_FEE = Field("cbd_congestion_fee", "cbd_congestion_fee", "double")
+
+
+def widen_stored_layers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold after the congestion fee, new in April, joined layers stored since January."""
+    location = new_workspace(spark, "trips")
+    lake = BatchLake(spark, location)
+    lake.load(data_dir, T.MONTHS[:3])
+    lake.publish_view("trusted_trips")
+    wider = BatchLake(spark, location, carried=[CONGESTION_FEE])
+    wider.load(data_dir, T.MONTHS[3:])
+    return wider.publish_view("trusted_trips")
+
+
+WIDEN_STORED_LAYERS_SQL = T.TRIP_LAYERS_SQL + """
+, fees AS (
+  SELECT VendorID, passenger_count, total_amount, tpep_pickup_datetime, tpep_dropoff_datetime,
+    max(cbd_congestion_fee) AS cbd_congestion_fee
+  FROM yellow_trips_2023_04 GROUP BY ALL
+)
+SELECT s.*, f.cbd_congestion_fee
+FROM silver s LEFT JOIN fees f ON s.vendor_id IS NOT DISTINCT FROM f.VendorID
+  AND s.passenger_count IS NOT DISTINCT FROM f.passenger_count AND s.total_amount = f.total_amount
+  AND s.pickup_ts = f.tpep_pickup_datetime AND s.dropoff_ts = f.tpep_dropoff_datetime
+"""
+
 REPLAY_QUARANTINE_SQL = T.TRIP_LAYERS_SQL + """
 SELECT DISTINCT vendor_id, passenger_count, total_amount, pickup_ts, dropoff_ts,
   date_trunc('month', pickup_ts) AS pickup_month, CAST(hour(pickup_ts) AS INTEGER) AS pickup_hour,

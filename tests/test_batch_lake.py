@@ -113,3 +113,40 @@ def test_bad_batch_is_held_back(spark, small_dir, bronze):
     assert [r._source_file for r in lake.verdicts.read().filter("held").collect()] == [names[3]]
     lake.load(small_dir, ["2023-04"], most_failed_pct=20)
     check(lake, bronze)
+
+
+def test_stored_layers_gain_a_column(spark, small_dir, duck_small):
+    assert as_bag(B.widen_stored_layers(spark, small_dir).collect()) == as_bag(
+        duck_small.sql(B.WIDEN_STORED_LAYERS_SQL).fetchall()
+    )
+
+
+def test_carried_values_follow_their_rows(spark, bronze):
+    """Fees are made up for the test."""
+    location = B.BatchLake.fresh(spark, "batch-lake").silver.path.rsplit("/", 1)[0]
+    first, second, third = (T.BATCH_NAMING.file_name(m) for m in T.MONTHS[:3])
+    good = T.flagged(bronze).filter("is_valid").select(bronze.columns).limit(1).collect()
+    bad = T.flagged(bronze).filter("not is_valid").select(bronze.columns).limit(1).collect()
+
+    def rows(batch, *fees):
+        table = spark.createDataFrame(good + bad, bronze.schema).withColumn("_source_file", F.lit(batch))
+        return table.withColumn("cbd_congestion_fee", F.explode(F.array(*[F.lit(fee).cast("double") for fee in fees])))
+
+    def fees(table):
+        return [None if f is None else str(f) for (f,) in table.read().select("cbd_congestion_fee").collect()]
+
+    B.BatchLake(spark, location).replace_batches(rows(first, None), [first])
+    lake = B.BatchLake(spark, location, carried=[B.CONGESTION_FEE])
+    assert fees(lake.bronze) == [None, None] and fees(lake.quarantine) == fees(lake.gold) == [None]
+    for batch, delivered, expected in [
+        (second, [2.5, None, 1.0], "2.5"),
+        (third, [2.0], "2.5"),
+        (second, [1.0], "2.0"),
+        (second, [float("nan"), 7.0], "nan"),
+        (second, [None], "2.0"),
+    ]:
+        lake.replace_batches(rows(batch, *delivered), [batch])
+        assert fees(lake.silver) == fees(lake.gold) == [expected]
+    lake.replace_batches(rows(third, 0.5).limit(0), [third])
+    assert fees(lake.gold) == [None]
+    assert fees(lake.quarantine) == [None, None]
