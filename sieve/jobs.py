@@ -68,6 +68,7 @@ JOBS = {
     "explain_failures": FC.explain_failures,
     "profile_batches": A.profile_batches,
     "batch_value_drift": A.batch_value_drift,
+    "suggest_rules": A.suggest_rules,
     "daily_quality": Q.daily_quality,
     "quality_history": Q.quality_history,
     "history_runs": Q.history_runs,

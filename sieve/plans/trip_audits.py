@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from sieve.operators import scoring
 from sieve.operators.conform import SOURCE_FILE, Field
 from sieve.operators.flagging import IS_VALID
+from sieve.operators.suggestions import suggest_rules as suggest
 from sieve.plans import trips as T
 from sieve.plans.layers import TripLake
 from sieve.session import prepare_session
@@ -30,6 +31,16 @@ COMPONENTS = [
 ]
 AMOUNT_CONTRACT = [Field(name, name, "double") for name in ["total_amount", *COMPONENTS]]
 CENT = "0.01"
+# Every column that all batches deliver.
+DELIVERED_CONTRACT = [
+    *T.ZONE_CONTRACT,
+    Field("DOLocationID", "dropoff_zone", "long"),
+    Field("trip_distance", "trip_distance", "double"),
+    Field("RatecodeID", "rate_code", "double"),
+    Field("payment_type", "payment_type", "long"),
+    Field("store_and_fwd_flag", "store_and_fwd_flag", "string"),
+    *[Field(name, name, "double") for name in COMPONENTS],
+]
 
 
 def quality_gate_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,6 +127,12 @@ def profile_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile_files(spark, batch_paths(data_dir, T.BATCH_NAMING, T.MONTHS))
 
 
+def suggest_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rules and limits that the delivered trips themselves suggest, for every column."""
+    prepare_session(spark)
+    return suggest(T.bronze(spark, data_dir, contract=DELIVERED_CONTRACT))
+
+
 def batch_value_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each month's delivered values moved from the month before."""
     prepare_session(spark)
