@@ -6,6 +6,8 @@ import os
 import shutil
 import time
 
+import pytest
+
 from sieve.operators import scoring
 from sieve.plans import trip_reports as TR
 from sieve.plans import trips as T
@@ -80,3 +82,25 @@ def test_gate_stopped_midway_resumes_without_loss_or_repeats(spark, small_dir):
     assert as_bag(gate.silver(spark).collect()) == as_bag(T.silver(flagged).collect())
     cols = T.CORE + ["_source_file"]
     assert as_bag(gate.quarantine(spark).select(*cols).collect()) == as_bag(T.quarantine(flagged).select(*cols).collect())
+
+
+@pytest.fixture(scope="module")
+def unmarked_folders(spark, small_dir, tmp_path_factory):
+    """Two batches as folders of part files without a _SUCCESS."""
+    folder = tmp_path_factory.mktemp("unmarked")
+    for month in ("2023-01", "2023-05"):
+        name = T.BATCH_NAMING.file_name(month)
+        batch = spark.read.parquet(f"{small_dir}/{name}").repartition(2)
+        batch.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(str(folder / name))
+        assert not (folder / name / "_SUCCESS").exists()
+    return str(folder)
+
+
+@pytest.fixture(scope="module")
+def unmarked_flagged(spark, small_dir):
+    return T.flagged(T.bronze(spark, small_dir, ["2023-01", "2023-05"]))
+
+
+def test_monthly_amount_of_folders_at_rest(spark, unmarked_folders, unmarked_flagged):
+    monthly = S.streaming_monthly_amount(spark, unmarked_folders).collect()
+    assert as_bag(monthly) == as_bag(TR.monthly_trusted_of(T.gold(T.silver(unmarked_flagged))).collect())
