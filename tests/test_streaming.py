@@ -104,3 +104,8 @@ def unmarked_flagged(spark, small_dir):
 def test_monthly_amount_of_folders_at_rest(spark, unmarked_folders, unmarked_flagged):
     monthly = S.streaming_monthly_amount(spark, unmarked_folders).collect()
     assert as_bag(monthly) == as_bag(TR.monthly_trusted_of(T.gold(T.silver(unmarked_flagged))).collect())
+
+
+def test_gate_of_folders_at_rest(spark, unmarked_folders, unmarked_flagged):
+    silver = S.streaming_quality_gate(spark, unmarked_folders).collect()
+    assert as_bag(silver) == as_bag(T.silver(unmarked_flagged).collect())
