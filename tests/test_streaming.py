@@ -109,3 +109,8 @@ def test_monthly_amount_of_folders_at_rest(spark, unmarked_folders, unmarked_fla
 def test_gate_of_folders_at_rest(spark, unmarked_folders, unmarked_flagged):
     silver = S.streaming_quality_gate(spark, unmarked_folders).collect()
     assert as_bag(silver) == as_bag(T.silver(unmarked_flagged).collect())
+
+
+def test_rule_counts_of_folders_at_rest(spark, unmarked_folders, unmarked_flagged):
+    counts = S.streaming_rule_counts(spark, unmarked_folders).collect()
+    assert as_bag(counts) == as_bag(scoring.scorecard(unmarked_flagged, T.trip_rules()).collect())
