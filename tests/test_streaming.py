@@ -12,6 +12,7 @@ from sieve.operators import scoring
 from sieve.plans import trip_reports as TR
 from sieve.plans import trips as T
 from sieve.session import new_workspace
+from sieve.sources.tables import list_dir
 from sieve.streaming import jobs as S
 from sieve.streaming.bronze_stream import BronzeStream
 from sieve.streaming.gate_stream import GateStream
@@ -114,3 +115,27 @@ def test_gate_of_folders_at_rest(spark, unmarked_folders, unmarked_flagged):
 def test_rule_counts_of_folders_at_rest(spark, unmarked_folders, unmarked_flagged):
     counts = S.streaming_rule_counts(spark, unmarked_folders).collect()
     assert as_bag(counts) == as_bag(scoring.scorecard(unmarked_flagged, T.trip_rules()).collect())
+
+
+@pytest.fixture(scope="module")
+def many_parts(spark, small_dir, tmp_path_factory):
+    """Streamed bronze of two batches that came in a dozen part files each."""
+    folder = tmp_path_factory.mktemp("parts")
+    for month in ("2023-01", "2023-05"):
+        name = T.BATCH_NAMING.file_name(month)
+        spark.read.parquet(f"{small_dir}/{name}").repartition(12).write.parquet(str(folder / name))
+    workspace = new_workspace(spark, "stream-parts")
+    return S.run_bronze_stream(spark, str(folder), workspace), workspace
+
+
+def committed(spark, checkpoint: str) -> int:
+    """Micro-batches that a stream has finished."""
+    return len(list_dir(spark, f"{checkpoint}/commits"))
+
+
+def test_gate_takes_part_files_together(spark, many_parts):
+    bronze, workspace = many_parts
+    gate = S.run_gate_stream(spark, bronze, workspace)
+    assert len(bronze.bronze(spark).inputFiles()) > 2
+    assert committed(spark, bronze.checkpoint) == 1
+    assert [committed(spark, f"{gate.checkpoint}/{sink}") for sink in ("quarantine", "silver")] == [2, 2]
