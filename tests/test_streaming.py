@@ -139,3 +139,12 @@ def test_gate_takes_part_files_together(spark, many_parts):
     assert len(bronze.bronze(spark).inputFiles()) > 2
     assert committed(spark, bronze.checkpoint) == 1
     assert [committed(spark, f"{gate.checkpoint}/{sink}") for sink in ("quarantine", "silver")] == [2, 2]
+
+
+def test_rule_counts_take_part_files_together(spark, many_parts, monkeypatch):
+    bronze, workspace = many_parts
+    monkeypatch.setattr(S, "new_workspace", lambda *_: workspace)
+    monkeypatch.setattr(S, "run_bronze_stream", lambda *_: bronze)
+    counts = S.streaming_rule_counts(spark, bronze.landing_dir).collect()
+    assert committed(spark, f"{workspace}/checkpoints/rule_counts") == 2
+    assert as_bag(counts) == as_bag(scoring.scorecard(T.flagged(bronze.bronze(spark)), T.trip_rules()).collect())
