@@ -59,6 +59,26 @@ def test_odd_rows_keep_their_columns(spark):
     assert sketches.compare_versions(odd_documents(spark, []), "text", ["lang"]).count() == 0
 
 
+@pytest.mark.parametrize("peelings", [0, 1, sketches.PEELINGS])
+def test_tables_are_compared_as_single_texts_are(spark, monkeypatch, peelings):
+    monkeypatch.setattr(sketches, "PEELINGS", peelings)
+    texts = [text for _, text, _ in odd_texts()] + ["\n".join(LINES[a:b]) for a, b in ((0, 40), (2, 43), (300, 700))]
+    rows = [(i, ours, theirs) for i, (ours, theirs) in enumerate(zip(texts, texts[1:] + texts[:1]))]
+    docs = spark.createDataFrame(rows, "i int, ours string, theirs string")
+    found = {r.i: r for r in sketches.compare_versions(docs, "ours", ["theirs"]).collect()}
+    assert len(found) == len(rows)
+    for i, *pair in rows:
+        ours, theirs = (Version(text or "") for text in pair)
+        assert found[i].fingerprints == [ours.sketch().text(), theirs.sketch().text()]
+        assert found[i].likenesses == [pytest.approx(ours.likeness(theirs))]
+
+
+def test_no_python_runs_on_executors(spark):
+    compared = sketches.compare_versions(odd_documents(spark), "text", ["lang"])
+    plan = compared._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and "Arrow" not in plan and "Python" not in plan
+
+
 @pytest.mark.parametrize("ids", [range(500), [i * 2**53 - 2**62 for i in range(500)], [3], [0, 10**12, 10**12 + 1]])
 def test_next_document_goes_around(spark, ids):
     ids = sorted(ids, reverse=True)
